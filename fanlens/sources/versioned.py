@@ -1,0 +1,62 @@
+"""Versioned tables: each write goes to a new numbered folder, so a table can be rebuilt from its
+own previous version without overwriting the files it is reading. A version counts once Spark's
+commit marker (``_SUCCESS``) is present, so a write that died half-way is ignored and redone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    out = []
+    for name in list_children(spark, root):
+        if name.startswith("v=") and name[2:].isdigit():
+            if path_exists(spark, f"{root}/{name}/_SUCCESS"):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    versions = committed_versions(spark, root)
+    return versions[-1] if versions else None
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    v = latest_version(spark, root)
+    return None if v is None else spark.read.parquet(f"{root}/v={v:08d}")
+
+
+def write_version(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
+    """Write ``df`` as the next version (or the given one, replacing an unfinished attempt)
+    and return it read back."""
+    spark = df.sparkSession
+    if version is None:
+        last = latest_version(spark, root)
+        version = 0 if last is None else last + 1
+    target = f"{root}/v={version:08d}"
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def write_text_file(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a handful of driver-side lines (a report, a model description) as one text file."""
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1) \
+        .write.mode("overwrite").text(path)
