@@ -16,5 +16,5 @@ WITH o AS (
 ), k AS (SELECT * FROM g WHERE m >= 1)
 SELECT uid, r::INTEGER AS r, f::BIGINT AS f, m::DOUBLE AS m, log2(f) AS log_f, log10(m) AS log_m,
        CASE WHEN max(r) OVER () = min(r) OVER () THEN 0.0
-            ELSE 5.0 * (r - min(r) OVER ()) / (max(r) OVER () - min(r) OVER ()) END AS r_scaled
+            ELSE 5.0::DOUBLE * (r - min(r) OVER ()) / (max(r) OVER () - min(r) OVER ()) END AS r_scaled
 FROM k
