@@ -90,3 +90,27 @@ def order_statistics(df: DataFrame, column: str, positions: dict[str, object],
     out = {name: row[name] for name in ks}
     out["_n"] = n
     return out
+
+
+def sorted_index(df: DataFrame, column: str, out: str = "index", partitions: int | None = None) -> DataFrame:
+    """Number the distinct values of ``column`` 0..n-1 in ascending (binary, i.e. code-point)
+    order without funnelling them through one task: values are range-partitioned and
+    checkpointed, each partition numbers its own range, and per-partition counts (one number
+    per partition) give the offsets."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.select(column).where(F.col(column).isNotNull()).distinct()
+              .repartitionByRange(parts, column)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    sizes = sorted((r["_pid"], r["c"]) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("c")).collect())
+    offsets, n = [], 0
+    for pid, c in sizes:
+        offsets += [F.lit(pid), F.lit(n)]
+        n += c
+    if not sizes:
+        return ranged.select(column, F.lit(0).cast("bigint").alias(out)).limit(0)
+    w = Window.partitionBy("_pid").orderBy(column)
+    idx = F.row_number().over(w) - 1 + F.element_at(F.create_map(*offsets), F.col("_pid"))
+    return ranged.select(column, idx.cast("bigint").alias(out))
