@@ -40,3 +40,12 @@ def payer(agent_consume: str | Column = "agent_consume", cost_uid: str | Column
 def round_half_up(c: str | Column, places: int) -> Column:
     """Half-up rounding of a double at its decimal representation (Spark's ``round``)."""
     return F.round(_col(c), places)
+
+
+def ratio_half_up(numerator: str | Column, denominator: str | Column, places: int = 3) -> Column:
+    """``numerator / denominator`` of two counts rounded half up to ``places`` decimals, in exact
+    integer arithmetic (no binary floating-point ties); NULL when the denominator is 0."""
+    n, d = _col(numerator).cast("bigint"), _col(denominator).cast("bigint")
+    scale = 10 ** places
+    q = F.floor((n * (2 * scale) + d) / (d * 2))
+    return F.when(d > 0, q.cast("double") / scale)
