@@ -179,3 +179,19 @@ def approx_top_tags(spark: SparkSession, data_dir: str, tag_dt: str = TAG_SNAPSH
     # The window runs over the n rows left after the distributed top-n (a bounded set).
     return (counts.orderBy(*order).limit(n)
             .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")))
+
+
+def tag_item_recommendations(spark: SparkSession, data_dir: str, tag_dt: str = TAG_SNAPSHOT, k: int = 10,
+                             out_dir: str | None = None) -> DataFrame:
+    """Ten new interest tags per user from tag-to-tag cosine similarity of users' tag scores
+    (tags the user already has are excluded)."""
+    from fanlens.operators.blocked import blocked_recommendations
+    from fanlens.operators.ratings import item_cosine
+
+    root = job_dir(spark, "tag_item_recommendations", out_dir)
+    vocab, ratings = tag_ratings(spark, data_dir, tag_dt, out_dir=f"{root}/encoding")
+    sims = save_table(item_cosine(ratings, by="uid", of="tag_id"), f"{root}/tag_similarity")
+    n_tags = vocab.count()
+    recs = blocked_recommendations(ratings.select("uid", F.col("tag_id").alias("item"), "rating"), sims, n_tags, k)
+    return (recs.join(vocab.withColumnRenamed("tag_id", "item"), "item")
+            .select("uid", F.col("item").alias("tag_id"), "tag", "score", "rank"))
