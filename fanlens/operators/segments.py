@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fanlens.operators.stats import order_statistics
+from fanlens.operators.stats import order_statistics_many
 
 FEATURE_COLUMNS = ["r_scaled", "log_f", "log_m"]
 
@@ -48,10 +48,11 @@ def thresholds(features: DataFrame) -> dict:
     not interpolated). Also ``median_log_f`` = x[n div 2] of log_f for the training rule."""
     means = features.agg(F.count(F.lit(1)).alias("users"), F.avg("r_scaled").alias("mean_r"),
                          F.avg("log_f").alias("mean_f")).first()
-    r = order_statistics(features, "r_scaled", {"median_r": lambda n: n // 2})
-    f = order_statistics(features, "log_f", {"q3_f": lambda n: (n // 4) * 3,
-                                              "median_f": lambda n: n // 2})
-    m = order_statistics(features, "log_m", {"median_m": lambda n: n // 2})
+    stats = order_statistics_many(features, {
+        "r_scaled": {"median_r": lambda n: n // 2},
+        "log_f": {"q3_f": lambda n: (n // 4) * 3, "median_f": lambda n: n // 2},
+        "log_m": {"median_m": lambda n: n // 2}})
+    r, f, m = stats["r_scaled"], stats["log_f"], stats["log_m"]
     return {"users": means["users"], "mean_r": means["mean_r"], "median_r": r["median_r"],
             "mean_f": means["mean_f"], "q3_f": f["q3_f"], "median_f": f["median_f"],
             "median_m": m["median_m"]}

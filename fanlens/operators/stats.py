@@ -58,38 +58,58 @@ def feature_summary(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def order_statistics(df: DataFrame, column: str, positions: dict[str, object],
                      partitions: int | None = None) -> dict[str, object]:
-    """Exact order statistics: for each ``name -> k`` the value at 0-based position ``k`` of the
-    sorted non-null values of ``column`` (ties kept). ``k`` may be a callable of ``n``.
-
-    Distributed: value counts are range-partitioned and checkpointed, per-partition totals
-    (one number per partition) give each partition's offset, and a running sum inside each
-    partition finds the value at each position. No task ever holds more than one range."""
+    """Exact order statistics of one column; see :func:`order_statistics_many`."""
+    out = order_statistics_many(df, {column: positions}, partitions)
+    return {**out[column], "_n": out["_n"][column]}
+
+
+def order_statistics_many(df: DataFrame, spec: dict[str, dict[str, object]],
+                          partitions: int | None = None) -> dict:
+    """Exact order statistics of several numeric columns in one pass: for each column and each
+    ``name -> k`` the value at 0-based position ``k`` of the column's sorted non-null values
+    (ties kept; ``k`` may be a callable of the column's count ``n``). Values are returned as
+    doubles.
+
+    Distributed: (column, value) counts are range-partitioned and checkpointed; per-partition
+    totals (a few numbers per partition) give each range's offset; a running sum inside each
+    partition finds the values at the wanted positions. No task ever holds more than one range
+    and no value list reaches the driver."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).count()
+    cols = list(spec)
+    long = (df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v"))
+                                           for i, c in enumerate(cols)])).alias("s"))
+            .select(F.col("s.c").alias("_c"), F.col("s.v").alias("_v")).where(F.col("_v").isNotNull()))
+    counts = long.groupBy("_c", "_v").count()
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (counts.repartitionByRange(parts, column)
+    ranged = (counts.repartitionByRange(parts, "_c", "_v")
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
-    totals = sorted((r["_pid"], r["c"]) for r in
-                    ranged.groupBy("_pid").agg(F.sum("count").alias("c")).collect())
-    offsets, n = {}, 0
-    for pid, c in totals:
-        offsets[pid] = n
-        n += c
-    ks = {name: (k(n) if callable(k) else k) for name, k in positions.items()}
-    if n == 0:
-        return {name: None for name in ks}
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
-    w = Window.partitionBy("_pid").orderBy(column).rowsBetween(Window.unboundedPreceding, 0)
-    cum = (ranged.withColumn("_end", F.sum("count").over(w) + F.element_at(offset_map, F.col("_pid")))
+    totals = sorted((r["_c"], r["_pid"], r["t"]) for r in
+                    ranged.groupBy("_c", "_pid").agg(F.sum("count").alias("t")).collect())
+    offsets, n = {}, {i: 0 for i in range(len(cols))}
+    for c, pid, t in totals:
+        offsets[(c, pid)] = n[c]
+        n[c] += t
+    ks = {i: {name: (k(n[i]) if callable(k) else k) for name, k in spec[c].items()} for i, c in enumerate(cols)}
+    result = {c: {name: None for name in spec[c]} for c in cols}
+    result["_n"] = {c: n[i] for i, c in enumerate(cols)}
+    if not offsets:
+        return result
+    width = parts + 1
+    off = F.create_map(*[x for (c, pid), o in offsets.items() for x in (F.lit(c * width + pid), F.lit(o))])
+    w = Window.partitionBy("_pid", "_c").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = (ranged.withColumn("_end", F.sum("count").over(w)
+                             + F.element_at(off, F.col("_c") * width + F.col("_pid")))
            .withColumn("_start", F.col("_end") - F.col("count")))
-    aggs = [F.max(F.when((F.col("_start") <= k) & (F.lit(k) < F.col("_end")), F.col(column))).alias(name)
-            for name, k in ks.items()]
+    aggs = [F.max(F.when((F.col("_c") == i) & (F.col("_start") <= k) & (F.lit(k) < F.col("_end")),
+                         F.col("_v"))).alias(f"{i}__{name}")
+            for i in ks for name, k in ks[i].items()]
     row = cum.agg(*aggs).first()
-    out = {name: row[name] for name in ks}
-    out["_n"] = n
-    return out
+    for i, c in enumerate(cols):
+        for name in ks[i]:
+            result[c][name] = row[f"{i}__{name}"]
+    return result
 
 
 def sorted_index(df: DataFrame, column: str, out: str = "index", partitions: int | None = None) -> DataFrame:

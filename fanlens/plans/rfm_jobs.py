@@ -176,7 +176,7 @@ def _merge_state(state: DataFrame | None, delta: DataFrame) -> DataFrame:
 
 
 def incremental_rfm_merge(spark: SparkSession, data_dir: str, since: str = SINCE,
-                          partitions_per_merge: int | None = None,
+                          partitions_per_merge: int | None = None, max_merges: int | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """Keep per-payer order state (last order day, order rows, money) current by merging report
     partitions (``dt``) into it in dt order, each exactly once.
@@ -184,7 +184,8 @@ def incremental_rfm_merge(spark: SparkSession, data_dir: str, since: str = SINCE
     State and the list of merged partitions are written together as numbered versions; a version
     counts only when both are committed, so a stopped run resumes after the last merged partition
     and a partition is never counted twice. ``partitions_per_merge`` bounds the partitions folded
-    per version (all pending ones by default; the aggregate is the same either way)."""
+    per version (all pending ones by default; the aggregate is the same either way) and
+    ``max_merges`` the versions written by one run (a later run continues)."""
     from fanlens.sources.versioned import committed_versions
 
     root = job_dir(spark, "incremental_rfm_merge", out_dir)
@@ -193,6 +194,7 @@ def incremental_rfm_merge(spark: SparkSession, data_dir: str, since: str = SINCE
     fans = read_table(spark, data_dir, "fans_report")
     all_dts = sorted(r["dt"] for r in spend.where(F.col("dt") >= since).select("dt")
                      .union(fans.where(F.col("dt") >= since).select("dt")).distinct().collect())
+    merges = 0
     while True:
         done = sorted(set(committed_versions(spark, state_root)) & set(committed_versions(spark, log_root)))
         version = done[-1] if done else None
@@ -201,7 +203,7 @@ def incremental_rfm_merge(spark: SparkSession, data_dir: str, since: str = SINCE
             state = spark.read.parquet(f"{state_root}/v={version:08d}")
             merged = {r["dt"] for r in spark.read.parquet(f"{log_root}/v={version:08d}").collect()}
         pending = [d for d in all_dts if d not in (merged or set())]
-        if not pending:
+        if not pending or (max_merges is not None and merges >= max_merges):
             return state if state is not None else spark.createDataFrame(
                 [], "uid bigint, last_order_date date, f bigint, m double")
         chunk = pending[: partitions_per_merge or len(pending)]
@@ -213,3 +215,4 @@ def incremental_rfm_merge(spark: SparkSession, data_dir: str, since: str = SINCE
         write_version(_merge_state(state, delta), state_root, nxt)
         write_version(spark.createDataFrame([(d,) for d in sorted((merged or set()) | set(chunk))],
                                             "dt string"), log_root, nxt)
+        merges += 1
