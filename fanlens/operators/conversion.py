@@ -95,7 +95,9 @@ def cohort_conversion(inquiries: DataFrame, boost_orders: DataFrame, start, days
     asked = (inquiries.select("uid", file_day("file_name").alias("day")).where(in_window).distinct()
              .join(members, "uid")
              .groupBy("day", "cohort").agg(F.count(F.lit(1)).alias("inquirers")))
-    bought = (order_rows(boost_orders).where(in_window).join(members, "uid")
+    # Distinct (user, day, file kind) first: a buyer with very many orders (an agency) shrinks to
+    # a few rows before the join on uid, so the hot user never skews it.
+    bought = (order_rows(boost_orders).where(in_window).distinct().join(members, "uid")
               .where(((F.col("cohort") == 0) & F.col("fans")) | ((F.col("cohort") > 0) & F.col("nonfans")))
               .groupBy("day", "cohort").agg(F.count_distinct("uid").alias("buyers")))
     grid = day_grid(spark, start_d, days, list(range(cap + 1)))

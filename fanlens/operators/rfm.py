@@ -124,7 +124,7 @@ def label_new_users(inquiries: DataFrame, spend_report: DataFrame, fans_report:
                  .select("uid").where(F.col("uid").isNotNull()).distinct())
     spend = read_partitions(spend_report, "dt", since=since).select(payer().alias("uid"))
     fans = read_partitions(fans_report, "dt", since=since).select(F.col("cust_uid").alias("uid"))
-    buyers = spend.unionByName(fans).where(F.col("uid").isNotNull())
+    buyers = spend.unionByName(fans).where(F.col("uid").isNotNull()).distinct()
     return (inquirers.join(buyers, "uid", "left_anti")
             .select("uid", F.lit("entry").alias("segment"), F.lit("entry").alias("lifecycle"),
                     F.lit(0.1).alias("score")))

@@ -236,3 +236,39 @@ def color_of(cluster: Column) -> Column:
     colors = F.array(*[F.lit(c) for c in CLUSTER_COLORS])
     return F.coalesce(F.when((cluster >= 0) & (cluster < len(CLUSTER_COLORS)),
                              F.element_at(colors, cluster + 1)), F.lit("grey"))
+
+
+def cluster_sizes(assigned: DataFrame) -> DataFrame:
+    """``cluster, users`` ordered by cluster id descending (as the training report prints)."""
+    return assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("users")).orderBy(F.col("cluster").desc())
+
+
+def split_train_test(df: DataFrame, weights=(0.7, 0.3), seed: int = 17, key: str | None = None):
+    """Random holdout. With ``key`` the split is a hash of that column, so a row lands on the
+    same side whatever the partitioning or run."""
+    if key is None:
+        return df.randomSplit(list(weights), seed)
+    u = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1_000_000)) / 1_000_000.0
+    cut = weights[0] / sum(weights)
+    return df.where(u < cut), df.where(u >= cut)
+
+
+def fit_segment_tree(train: DataFrame, impurity: str = "entropy", max_depth: int = 3, max_bins: int = 32,
+                     seed: int = 17):
+    """Classification tree on continuous features (``label``, ``features``) explaining clusters."""
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    return DecisionTreeClassifier(impurity=impurity, maxDepth=max_depth, maxBins=max_bins, seed=seed).fit(train)
+
+
+def tree_error(model, test: DataFrame) -> DataFrame:
+    """``rows, errors, error_rate`` of a tree on held-out labelled points."""
+    pred = model.transform(test)
+    return pred.agg(F.count(F.lit(1)).alias("rows"),
+                    F.count_if(F.col("prediction") != F.col("label")).alias("errors")).select(
+        "rows", "errors", F.try_divide(F.col("errors").cast("double"), F.col("rows")).alias("error_rate"))
+
+
+def tree_rules(model) -> list[str]:
+    """The learned splits and leaf predictions, one line per node."""
+    return model.toDebugString.splitlines()

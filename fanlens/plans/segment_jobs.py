@@ -180,18 +180,13 @@ def segment_tree_explainer(spark: SparkSession, data_dir: str, seed: int = SEED,
                            max_bins: int = 32, out_dir: str | None = None) -> DataFrame:
     """Explain clusters with a shallow entropy tree on a 70/30 split of the labelled points;
     reports holdout rows, errors and error rate, and writes the tree's rules."""
-    from pyspark.ml.classification import DecisionTreeClassifier
-
     root = job_dir(spark, "segment_tree_explainer", out_dir)
     cluster_libsvm_export(spark, data_dir, out_dir=f"{root}/input")
     points = read_libsvm(spark, f"{root}/input/points", 3)
-    train, test = points.randomSplit([0.7, 0.3], seed)
-    tree = DecisionTreeClassifier(impurity="entropy", maxDepth=max_depth, maxBins=max_bins, seed=seed).fit(train)
-    write_text_file(spark, f"{root}/rules", tree.toDebugString.splitlines())
-    pred = tree.transform(test)
-    return pred.agg(F.count(F.lit(1)).alias("rows"),
-                    F.count_if(F.col("prediction") != F.col("label")).alias("errors")).select(
-        "rows", "errors", F.try_divide(F.col("errors").cast("double"), F.col("rows")).alias("error_rate"))
+    train, test = S.split_train_test(points, (0.7, 0.3), seed)
+    tree = S.fit_segment_tree(train, "entropy", max_depth, max_bins, seed)
+    write_text_file(spark, f"{root}/rules", S.tree_rules(tree))
+    return S.tree_error(tree, test)
 
 
 def rfm_segment_refresh(spark: SparkSession, data_dir: str, since: str = SINCE, as_of: str = AS_OF,

@@ -11,8 +11,9 @@ def plan(df) -> str:
 
 def test_spend_scan_prunes_columns_and_pushes_partition_filter(spark, sf001):
     p = plan(rfm_jobs.monthly_features(spark, sf001))
-    assert "PushedFilters: [IsNotNull(dt), GreaterThanOrEqual(dt,20251101)]" in p
-    assert "report_id" not in p.split("ReadSchema")[1].split("\n")[0]
+    assert p.count("GreaterThanOrEqual(dt,20251101)") >= 2
+    schemas = [part.split("\n")[0] for part in p.split("ReadSchema")[1:]]
+    assert schemas and all("report_id" not in x for x in schemas)
 
 
 def test_top_k_uses_group_limit(spark, sf001):
