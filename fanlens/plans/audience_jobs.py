@@ -41,7 +41,7 @@ def tag_vocabulary(spark: SparkSession, data_dir: str, tag_dt: str = TAG_SNAPSHO
 def tag_ratings(spark: SparkSession, data_dir: str, tag_dt: str = TAG_SNAPSHOT,
                 out_dir: str | None = None, job: str = "tag_rating_encoding") -> tuple[DataFrame, DataFrame]:
     """(vocabulary, ratings), both written; used by the tag recommendation job too."""
-    root = job_dir(spark, job, out_dir)
+    root = job_dir(spark, job, out_dir, data_dir)
     entries = _entries(spark, data_dir, tag_dt)
     vocab = save_table(A.tag_vocabulary(entries), f"{root}/vocabulary")
     ratings = save_table(A.encode_tags(entries, vocab), f"{root}/ratings")
@@ -53,7 +53,7 @@ def tag_rating_encoding(spark: SparkSession, data_dir: str, tag_dt: str = TAG_SN
     """Users' tags as ``uid, tag_id, rating`` for collaborative filtering; writes the vocabulary
     table and the ratings as comma-separated lines."""
     _, ratings = tag_ratings(spark, data_dir, tag_dt, out_dir)
-    write_delimited(ratings, f"{job_dir(spark, 'tag_rating_encoding', out_dir)}/lines", sep=",")
+    write_delimited(ratings, f"{job_dir(spark, 'tag_rating_encoding', out_dir, data_dir)}/lines", sep=",")
     return ratings
 
 
@@ -63,7 +63,7 @@ def audience_tag_scores(spark: SparkSession, data_dir: str, follow_dt: str = FOL
     comma-separated ``account,tag,score_sum`` lines."""
     _, kols = _lists(spark, data_dir)
     scores = A.audience_tag_scores(kols, _edges(spark, data_dir, follow_dt), _entries(spark, data_dir, tag_dt))
-    root = job_dir(spark, "audience_tag_scores", out_dir)
+    root = job_dir(spark, "audience_tag_scores", out_dir, data_dir)
     scores = save_table(scores, f"{root}/table")
     write_delimited(scores, f"{root}/lines", sep=",")
     return scores
@@ -74,7 +74,7 @@ def audience_tag_profiles(spark: SparkSession, data_dir: str, follow_dt: str = F
     """Per followed account and tag: follower score sum and entry count; written as
     tab-separated lines."""
     prof = A.audience_profile(_edges(spark, data_dir, follow_dt), _entries(spark, data_dir, tag_dt))
-    root = job_dir(spark, "audience_tag_profiles", out_dir)
+    root = job_dir(spark, "audience_tag_profiles", out_dir, data_dir)
     prof = save_table(prof, f"{root}/table")
     write_delimited(prof, f"{root}/lines", sep="\t")
     return prof
@@ -93,7 +93,7 @@ def top_audience_tags(spark: SparkSession, data_dir: str, follow_dt: str = FOLLO
     """Each account's 50 tags with most followers (at least 50 each); writes the profile table."""
     top = profiles(spark, data_dir, follow_dt, tag_dt, min_fans, k).select(
         "account", "tag", "score_sum", "fans", F.col("rank").cast("int"))
-    return save_table(top, f"{job_dir(spark, 'top_audience_tags', out_dir)}/table")
+    return save_table(top, f"{job_dir(spark, 'top_audience_tags', out_dir, data_dir)}/table")
 
 
 def _matching_inputs(spark, data_dir, run_job, out_dir=None):
@@ -114,7 +114,7 @@ def audience_match(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     self pairs included; written as the pair table."""
     adv, inf, advertisers, kols = _matching_inputs(spark, data_dir, "audience_match")
     pairs = A.audience_similarity(adv, inf, advertisers, kols)
-    return save_table(pairs, f"{job_dir(spark, 'audience_match', out_dir)}/table")
+    return save_table(pairs, f"{job_dir(spark, 'audience_match', out_dir, data_dir)}/table")
 
 
 def top_influencer_matches(spark: SparkSession, data_dir: str, k: int = 50,
@@ -123,7 +123,7 @@ def top_influencer_matches(spark: SparkSession, data_dir: str, k: int = 50,
     one line per advertiser listing its ranked influencers."""
     adv, inf, advertisers, kols = _matching_inputs(spark, data_dir, "top_influencer_matches")
     top = A.top_matches(A.positive_similarities(adv, inf), advertisers, kols, k)
-    root = job_dir(spark, "top_influencer_matches", out_dir)
+    root = job_dir(spark, "top_influencer_matches", out_dir, data_dir)
     top = save_table(top, f"{root}/table")
     lines = (top.groupBy("advertiser")
              .agg(F.array_sort(F.collect_list(F.struct("rank", "influencer", "similarity"))).alias("l"))
@@ -131,7 +131,8 @@ def top_influencer_matches(spark: SparkSession, data_dir: str, k: int = 50,
                                  F.concat_ws(",", F.transform("l", lambda x: F.concat_ws(
                                      ":", x["influencer"].cast("string"), x["similarity"].cast("string")))))
                      .alias("value")))
-    lines.write.mode("overwrite").text(f"{root}/lines")
+    from fanlens.sources.versioned import new_version_path
+    lines.write.mode("errorifexists").text(new_version_path(spark, f"{root}/lines"))
     return top
 
 
@@ -147,7 +148,7 @@ def candidate_pairs(spark: SparkSession, data_dir: str, list_dt: str = FOLLOW_SN
     """Every influencer and advertiser id pair of the two lists; written tab-separated."""
     advertisers, kols = _lists(spark, data_dir, list_dt)
     pairs = A.all_pairs(advertisers, kols).select("influencer", "advertiser")
-    root = job_dir(spark, "candidate_pairs", out_dir)
+    root = job_dir(spark, "candidate_pairs", out_dir, data_dir)
     pairs = save_table(pairs, f"{root}/table")
     write_delimited(pairs, f"{root}/lines", sep="\t")
     return pairs
@@ -188,7 +189,7 @@ def tag_item_recommendations(spark: SparkSession, data_dir: str, tag_dt: str = T
     from fanlens.operators.blocked import blocked_recommendations
     from fanlens.operators.ratings import item_cosine
 
-    root = job_dir(spark, "tag_item_recommendations", out_dir)
+    root = job_dir(spark, "tag_item_recommendations", out_dir, data_dir)
     vocab, ratings = tag_ratings(spark, data_dir, tag_dt, out_dir=f"{root}/encoding")
     sims = save_table(item_cosine(ratings, by="uid", of="tag_id"), f"{root}/tag_similarity")
     n_tags = vocab.count()

@@ -46,7 +46,7 @@ def weekly_conversion_report(spark: SparkSession, data_dir: str, start: str = WI
     Also writes the purchase histogram and the funnel totals beside the report."""
     inquiries = read_table(spark, data_dir, "inquiries")
     orders = read_table(spark, data_dir, "boost_orders")
-    root = job_dir(spark, "weekly_conversion_report", out_dir)
+    root = job_dir(spark, "weekly_conversion_report", out_dir, data_dir)
     hist = V.history(orders, start)
     save_table(V.purchase_histogram(V.purchase_counts(hist)), f"{root}/purchase_histogram")
     save_table(V.funnel_totals(inquiries, hist), f"{root}/funnel_totals")
@@ -59,7 +59,7 @@ def inquiry_file_days(spark: SparkSession, data_dir: str, out_dir: str | None =
     from fanlens.functions.columns import file_day
     inquiries = read_table(spark, data_dir, "inquiries")
     dropped = inquiries.where(file_day("file_name").isNull()).count()
-    write_text_file(spark, f"{job_dir(spark, 'inquiry_file_days', out_dir)}/dropped", [str(dropped)])
+    write_text_file(spark, f"{job_dir(spark, 'inquiry_file_days', out_dir, data_dir)}/dropped", [str(dropped)])
     return V.inquiry_days(inquiries)
 
 

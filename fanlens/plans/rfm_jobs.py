@@ -39,7 +39,7 @@ def monthly_rfm_features(spark: SparkSession, data_dir: str, since: str = SINCE,
     """Monthly feature job: both reports since ``since`` -> per-payer r, f, m -> keep m >= 1 ->
     logs -> recency scaled 0-5. Writes the feature table (replacing it) and returns it."""
     feats = monthly_features(spark, data_dir, since, as_of)
-    return save_table(feats, f"{job_dir(spark, 'monthly_rfm_features', out_dir)}/features")
+    return save_table(feats, f"{job_dir(spark, 'monthly_rfm_features', out_dir, data_dir)}/features")
 
 
 def order_log_rfm_features(spark: SparkSession, data_dir: str, as_of: str = AS_OF, cpm: float = 21.0,
@@ -47,7 +47,7 @@ def order_log_rfm_features(spark: SparkSession, data_dir: str, as_of: str = AS_O
     """Feature job over the raw order log: repeated lines count once, exposures priced at ``cpm``
     per thousand, days in UTC+8. Writes the feature table and its column profile."""
     orders = R.price_orders(read_table(spark, data_dir, "boost_orders"), cpm=cpm, dedupe=True)
-    root = job_dir(spark, "order_log_rfm_features", out_dir)
+    root = job_dir(spark, "order_log_rfm_features", out_dir, data_dir)
     feats = save_table(R.feature_table(orders, as_of), f"{root}/features")
     save_table(feature_summary(feats, ["r", "f", "m", "log_f", "log_m"]), f"{root}/profile")
     return feats
@@ -61,7 +61,7 @@ def piecewise_rfm_features(spark: SparkSession, data_dir: str, as_of: str = AS_O
     log = read_table(spark, data_dir, "boost_orders").where(F.col("file_name").endswith("_fans"))
     orders = R.price_orders(log, cpm=None, dedupe=False)
     feats = R.piecewise_features(orders, as_of, f_knee, m_knee)
-    root = job_dir(spark, "piecewise_rfm_features", out_dir)
+    root = job_dir(spark, "piecewise_rfm_features", out_dir, data_dir)
     feats = save_table(feats, f"{root}/features")
     save_table(feature_summary(feats, ["r", "f", "m"]), f"{root}/profile")
     return feats
@@ -82,7 +82,7 @@ def new_user_labels(spark: SparkSession, data_dir: str, since: str = NEW_USER_SI
     labels = R.label_new_users(read_table(spark, data_dir, "inquiries"),
                                read_table(spark, data_dir, "spend_report"),
                                read_table(spark, data_dir, "fans_report"), since)
-    root = job_dir(spark, "new_user_labels", out_dir)
+    root = job_dir(spark, "new_user_labels", out_dir, data_dir)
     run_day = run_day or _dt.date.today().strftime("%Y%m%d")
     labels = save_table(labels, f"{root}/table")
     write_delimited(labels, root, sep=" ", single_file=True, run_date=run_day)
@@ -143,7 +143,7 @@ def current_user_labels(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     new = R.label_new_users(read_table(spark, data_dir, "inquiries"),
                             read_table(spark, data_dir, "spend_report"),
                             read_table(spark, data_dir, "fans_report"), new_since)
-    root = job_dir(spark, "current_user_labels", out_dir)
+    root = job_dir(spark, "current_user_labels", out_dir, data_dir)
     merged = merge_labels(read_latest(spark, root), day_labels(rule, new))
     return write_version(merged, root)
 
@@ -186,9 +186,9 @@ def incremental_rfm_merge(spark: SparkSession, data_dir: str, since: str = SINCE
     and a partition is never counted twice. ``partitions_per_merge`` bounds the partitions folded
     per version (all pending ones by default; the aggregate is the same either way) and
     ``max_merges`` the versions written by one run (a later run continues)."""
-    from fanlens.sources.versioned import committed_versions
+    from fanlens.sources.versioned import committed, committed_versions
 
-    root = job_dir(spark, "incremental_rfm_merge", out_dir)
+    root = job_dir(spark, "incremental_rfm_merge", out_dir, data_dir)
     state_root, log_root = f"{root}/state", f"{root}/merged"
     spend = read_table(spark, data_dir, "spend_report")
     fans = read_table(spark, data_dir, "fans_report")
@@ -200,8 +200,8 @@ def incremental_rfm_merge(spark: SparkSession, data_dir: str, since: str = SINCE
         version = done[-1] if done else None
         state = merged = None
         if version is not None:
-            state = spark.read.parquet(f"{state_root}/v={version:08d}")
-            merged = {r["dt"] for r in spark.read.parquet(f"{log_root}/v={version:08d}").collect()}
+            state = spark.read.parquet(committed(spark, state_root)[version])
+            merged = {r["dt"] for r in spark.read.parquet(committed(spark, log_root)[version]).collect()}
         pending = [d for d in all_dts if d not in (merged or set())]
         if not pending or (max_merges is not None and merges >= max_merges):
             return state if state is not None else spark.createDataFrame(

@@ -18,7 +18,7 @@ from fanlens.plans.rfm_jobs import AS_OF, NEW_USER_SINCE, SINCE, _features_table
 from fanlens.session import ensure_checkpoint_dir, job_dir, save_table
 from fanlens.sources.tables import read_table
 from fanlens.sources.text import read_libsvm, write_delimited, write_libsvm
-from fanlens.sources.versioned import path_exists, read_latest, write_text_file, write_version
+from fanlens.sources.versioned import read_latest, write_text_file, write_version
 
 SEED = 17
 
@@ -32,9 +32,9 @@ def _points(feats: DataFrame) -> DataFrame:
     return S.feature_points(feats).checkpoint(eager=True)
 
 
-def model_dir(spark: SparkSession, out_dir: str | None = None) -> str:
+def model_dir(spark: SparkSession, out_dir: str | None = None, data_dir: str | None = None) -> str:
     """Folder of the monthly model job (``current`` = working copy, ``archive/<day>``)."""
-    return job_dir(spark, "train_segment_model", out_dir)
+    return job_dir(spark, "train_segment_model", out_dir, data_dir)
 
 
 def train_segment_model(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 20,
@@ -43,7 +43,7 @@ def train_segment_model(spark: SparkSession, data_dir: str, k: int = 8, max_iter
     """Monthly training: bisecting k-means on the distinct feature points; saves a dated archive
     copy and replaces the working copy; reports size, centre and total cost per cluster as
     assigned by the saved model, and prints sizes by cluster id descending."""
-    root = model_dir(spark, out_dir)
+    root = model_dir(spark, out_dir, data_dir)
     points = _points(_features_table(spark, data_dir, since, as_of))
     model = S.fit_bisecting(points, k, max_iter, seed)
     S.save_model(model, f"{root}/archive/{_today(run_day)}", f"{root}/current")
@@ -56,8 +56,8 @@ def train_segment_model(spark: SparkSession, data_dir: str, k: int = 8, max_iter
 
 def working_model(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     """Load the working model, training it first when none has been saved."""
-    root = model_dir(spark, out_dir)
-    if not path_exists(spark, f"{root}/current/metadata"):
+    root = model_dir(spark, out_dir, data_dir)
+    if S.working_copy(spark, f"{root}/current") is None:
         train_segment_model(spark, data_dir, out_dir=out_dir)
     return S.load_model(f"{root}/current")
 
@@ -72,7 +72,7 @@ def daily_segment_labels(spark: SparkSession, data_dir: str, since: str = SINCE,
     t = S.thresholds(feats)
     for row in feature_summary(feats, ["r", "f", "m", "log_f", "log_m", "r_scaled"]).collect():
         print(row.asDict())
-    root = job_dir(spark, "daily_segment_labels", out_dir)
+    root = job_dir(spark, "daily_segment_labels", out_dir, data_dir)
     labels = save_table(S.label_with_model(model, feats, t, (1.0, 1.0, 5.0)), f"{root}/table")
     write_delimited(labels, f"{root}/lines", sep=" ", run_date=_today(run_day))
     return labels
@@ -87,7 +87,7 @@ def train_and_label_segments(spark: SparkSession, data_dir: str, k: int = 8, max
     model = S.fit_bisecting(_points(feats), k, max_iter, seed)
     labels = S.label_with_model(model, feats, S.thresholds(feats), (1.0, 2.0, 1.0)).select(
         "uid", "cluster", "center_r", "center_f", "center_m", "segment", "lifecycle", "score")
-    return save_table(labels, f"{job_dir(spark, 'train_and_label_segments', out_dir)}/table")
+    return save_table(labels, f"{job_dir(spark, 'train_and_label_segments', out_dir, data_dir)}/table")
 
 
 def kmeans_segment_report(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 500,
@@ -161,28 +161,33 @@ def cluster_sample_export(spark: SparkSession, data_dir: str, n: int = 100, sinc
                            F.col("log_m").alias("z"), "cluster", S.color_of(F.col("cluster")).alias("color"))
 
 
+def _labelled_points(spark, data_dir, since, as_of, model_out_dir, out_dir):
+    feats = _features_table(spark, data_dir, since, as_of)
+    model = working_model(spark, data_dir, model_out_dir)
+    assigned = S.assign_clusters(model, _points(feats))
+    path = f"{job_dir(spark, 'cluster_libsvm_export', out_dir, data_dir)}/points"
+    return write_libsvm(assigned.select(F.col("cluster").cast("double").alias("label"), "features"), path)
+
+
 def cluster_libsvm_export(spark: SparkSession, data_dir: str, since: str = SINCE, as_of: str = AS_OF,
                           model_out_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Every distinct feature point labelled with its cluster, written as LIBSVM (indexes 1-3)
     and returned as read back."""
     from pyspark.ml.functions import vector_to_array
 
-    feats = _features_table(spark, data_dir, since, as_of)
-    model = working_model(spark, data_dir, model_out_dir)
-    assigned = S.assign_clusters(model, _points(feats))
-    path = f"{job_dir(spark, 'cluster_libsvm_export', out_dir)}/points"
-    write_libsvm(assigned.select(F.col("cluster").cast("double").alias("label"), "features"), path)
-    back = read_libsvm(spark, path, 3)
+    written = _labelled_points(spark, data_dir, since, as_of, model_out_dir, out_dir)
+    back = read_libsvm(spark, written, 3)
     return back.select("label", vector_to_array("features").alias("features"))
 
 
 def segment_tree_explainer(spark: SparkSession, data_dir: str, seed: int = SEED, max_depth: int = 3,
-                           max_bins: int = 32, out_dir: str | None = None) -> DataFrame:
+                           max_bins: int = 32, since: str = SINCE, as_of: str = AS_OF,
+                           model_out_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Explain clusters with a shallow entropy tree on a 70/30 split of the labelled points;
     reports holdout rows, errors and error rate, and writes the tree's rules."""
-    root = job_dir(spark, "segment_tree_explainer", out_dir)
-    cluster_libsvm_export(spark, data_dir, out_dir=f"{root}/input")
-    points = read_libsvm(spark, f"{root}/input/points", 3)
+    root = job_dir(spark, "segment_tree_explainer", out_dir, data_dir)
+    written = _labelled_points(spark, data_dir, since, as_of, model_out_dir, f"{root}/input")
+    points = read_libsvm(spark, written, 3)
     train, test = S.split_train_test(points, (0.7, 0.3), seed)
     tree = S.fit_segment_tree(train, "entropy", max_depth, max_bins, seed)
     write_text_file(spark, f"{root}/rules", S.tree_rules(tree))
@@ -196,7 +201,7 @@ def rfm_segment_refresh(spark: SparkSession, data_dir: str, since: str = SINCE,
     model -> merged with entry-stage users into the current label table (a new version)."""
     from fanlens.operators.rfm import label_new_users
 
-    root = job_dir(spark, "rfm_segment_refresh", out_dir)
+    root = job_dir(spark, "rfm_segment_refresh", out_dir, data_dir)
     train_segment_model(spark, data_dir, since=since, as_of=as_of, run_day=run_day, out_dir=f"{root}/model")
     labels = daily_segment_labels(spark, data_dir, since, as_of, run_day, model_out_dir=f"{root}/model",
                                   out_dir=f"{root}/daily")

@@ -65,11 +65,24 @@ def shared_root(spark: SparkSession) -> str:
     return ckpt.rsplit("/", 1)[0]
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder a job writes into: ``out_dir`` when given, else ``<shared root>/fanlens/<job>``."""
+def source_key(data_dir: str) -> str:
+    """A short, readable folder name identifying a source data folder."""
+    import hashlib
+    import re
+
+    tail = "_".join(data_dir.rstrip("/").split("/")[-2:])
+    slug = re.sub(r"[^A-Za-z0-9._-]+", "_", tail).strip("_")[-40:]
+    return f"{slug}-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:8]}"
+
+
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, data_dir: str | None = None) -> str:
+    """Folder a job writes into: ``out_dir`` when given, else
+    ``<shared root>/fanlens/<job>/<source>``. Keying the default by the source folder keeps the
+    state of stateful jobs (merged labels, merged order state, models) apart per input."""
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_root(spark)}/fanlens/{job}"
+    base = f"{shared_root(spark)}/fanlens/{job}"
+    return f"{base}/{source_key(data_dir)}" if data_dir else base
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -78,16 +91,20 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (replacing the folder) and return the table read back.
+    """Write ``df`` as a new version of the Parquet table at ``path`` and return it read back.
 
     Reading back cuts the lineage, so exports and the caller reuse the written rows instead of
-    recomputing the plan, and a lost executor only costs the tasks of the write."""
+    recomputing the plan, and a lost executor only costs the tasks of the write. Earlier
+    versions are kept (nothing is deleted); readers of ``path`` take the newest."""
+    from fanlens.sources.versioned import new_version_path
+
     spark = df.sparkSession
-    writer = df.write.mode("overwrite")
+    target = new_version_path(spark, path)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    writer.parquet(target)
+    return spark.read.parquet(target)
 
 
 def local_path(path: str) -> str:

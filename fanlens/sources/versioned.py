@@ -1,37 +1,60 @@
-"""Versioned tables: each write goes to a new numbered folder, so a table can be rebuilt from its
-own previous version without overwriting the files it is reading. A version counts once Spark's
-commit marker (``_SUCCESS``) is present, so a write that died half-way is ignored and redone."""
+"""Versioned folders: every write goes to a new folder and nothing is ever deleted.
+
+A table at ``root`` is a set of folders ``v=<version>-<attempt>``. A write picks the next version
+(or a given one) and a fresh attempt id, and counts once Spark's commit marker (``_SUCCESS``)
+is present; readers take the newest committed attempt of the newest version. So a table can be
+rebuilt from its own previous version, a replaced table keeps its history, and a write that
+died half-way is simply ignored and redone under a new attempt."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
+    fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, p, _ = _fs(spark, path)
+    fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
+def _attempt() -> str:
+    return f"{time.time_ns():020d}"
+
+
+def committed(spark: SparkSession, root: str, prefix: str = "v=",
+              marker: tuple[str, ...] = ("_SUCCESS",)) -> dict[int, str]:
+    """Newest committed attempt folder per version number under ``root``."""
+    best: dict[int, str] = {}
     for name in list_children(spark, root):
-        if name.startswith("v=") and name[2:].isdigit():
-            if path_exists(spark, f"{root}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-    return sorted(out)
+        if not name.startswith(prefix):
+            continue
+        num, _, att = name[len(prefix):].partition("-")
+        if not num.isdigit():
+            continue
+        # Each marker may list alternatives separated by "|"; all markers must be present.
+        if all(any(path_exists(spark, f"{root}/{name}/{alt}") for alt in m.split("|")) for m in marker):
+            v = int(num)
+            if v not in best or name > best[v]:
+                best[v] = name
+    return {v: f"{root}/{n}" for v, n in best.items()}
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(committed(spark, root))
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
@@ -39,24 +62,39 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return versions[-1] if versions else None
 
 
+def latest_path(spark: SparkSession, root: str, marker: tuple[str, ...] = ("_SUCCESS",)) -> str | None:
+    found = committed(spark, root, marker=marker)
+    return found[max(found)] if found else None
+
+
+def version_path(spark: SparkSession, root: str, version: int) -> str | None:
+    return committed(spark, root).get(version)
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    v = latest_version(spark, root)
-    return None if v is None else spark.read.parquet(f"{root}/v={v:08d}")
+    p = latest_path(spark, root)
+    return None if p is None else spark.read.parquet(p)
 
 
-def write_version(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
-    """Write ``df`` as the next version (or the given one, replacing an unfinished attempt)
-    and return it read back."""
-    spark = df.sparkSession
+def new_version_path(spark: SparkSession, root: str, version: int | None = None) -> str:
+    """A fresh folder for the next version of ``root`` (or for the given version)."""
+    root = root.rstrip("/")
     if version is None:
         last = latest_version(spark, root)
         version = 0 if last is None else last + 1
-    target = f"{root}/v={version:08d}"
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return f"{root}/v={version:08d}-{_attempt()}"
 
 
-def write_text_file(spark: SparkSession, path: str, lines: list[str]) -> None:
-    """Write a handful of driver-side lines (a report, a model description) as one text file."""
-    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1) \
-        .write.mode("overwrite").text(path)
+def write_version(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
+    """Write ``df`` as a new version of ``root`` and return it read back."""
+    target = new_version_path(df.sparkSession, root, version)
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def write_text_file(spark: SparkSession, path: str, lines: list[str]) -> str:
+    """Write a handful of driver-side lines (a report, a model description) as a new version
+    of a one-file text folder; returns the folder written."""
+    target = new_version_path(spark, path)
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(target)
+    return target

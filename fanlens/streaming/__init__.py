@@ -3,6 +3,6 @@
 
 Exactly-once: Spark replays an unfinished micro-batch with the same id and the same files, and
 every write of a batch goes to a folder named by that id (a new state version, or a batch
-partition of an append-only table) computed only from earlier batches. A replay therefore
-overwrites its own partial output instead of adding to it, and a restart from the checkpoint
-neither loses nor double-counts a line."""
+folder of an append-only table) computed only from earlier batches. A replay writes a new
+attempt under the same id that readers take instead of the earlier one, so a restart from the
+checkpoint neither loses nor double-counts a line, and nothing is deleted."""

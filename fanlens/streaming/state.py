@@ -1,55 +1,52 @@
-"""Batch-id keyed state tables for ``foreachBatch`` merges."""
+"""Batch-id keyed state tables for ``foreachBatch`` merges.
+
+State versions are ``v=<batch id>-<attempt>`` folders and appended rows are
+``b=<batch id>-<attempt>`` folders (see :mod:`fanlens.sources.versioned`). A replayed batch
+writes a new attempt under the same batch id; readers take the newest committed attempt per
+batch id, so the earlier partial or complete attempt is ignored, never added twice, and never
+deleted."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanlens.sources.versioned import committed_versions, list_children, path_exists
+from fanlens.sources.versioned import committed, new_version_path
 
 
 def version_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest committed version of a state table written by a batch before ``batch_id``."""
-    older = [v for v in committed_versions(spark, root) if v < batch_id]
-    return spark.read.parquet(f"{root}/v={older[-1]:08d}") if older else None
+    """The newest committed state written by a batch before ``batch_id``."""
+    older = {v: p for v, p in committed(spark, root).items() if v < batch_id}
+    return spark.read.parquet(older[max(older)]) if older else None
 
 
 def write_batch_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write the state as of ``batch_id`` (replacing a half-written attempt of the same batch)."""
-    df.write.mode("overwrite").parquet(f"{root}/v={batch_id:08d}")
+    """Write the state as of ``batch_id`` (a new attempt if the batch is replayed)."""
+    df.write.mode("errorifexists").parquet(new_version_path(df.sparkSession, root, batch_id))
 
 
 def latest(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = committed_versions(spark, root)
-    return spark.read.parquet(f"{root}/v={versions[-1]:08d}") if versions else None
+    found = committed(spark, root)
+    return spark.read.parquet(found[max(found)]) if found else None
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Append the rows of one batch as partition ``batch_id`` (a replay overwrites it)."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+def append_batch(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Append the rows of one batch (a new attempt if the batch is replayed); returns them read
+    back."""
+    target = new_version_path(df.sparkSession, root, batch_id).replace("/v=", "/b=")
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
 def appended_before(spark: SparkSession, root: str, batch_id: int | None, schema: str) -> DataFrame:
-    """Rows appended by committed batches before ``batch_id`` (all when None)."""
-    parts = []
-    for name in list_children(spark, root):
-        if name.startswith("batch_id=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            b = int(name.split("=", 1)[1])
-            if batch_id is None or b < batch_id:
-                parts.append(f"{root}/{name}")
+    """Rows appended by committed batches before ``batch_id`` (all batches when None), one
+    attempt per batch."""
+    parts = [p for b, p in committed(spark, root, prefix="b=").items() if batch_id is None or b < batch_id]
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*parts)
 
 
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def anti_join_null_safe(df: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose keys (NULL equal to NULL) are not in ``seen``."""
     s = seen.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
