@@ -26,9 +26,12 @@ def file_day(file_name: str | Column) -> Column:
     return valid_yyyymmdd(F.substring(_col(file_name), 1, 8))
 
 
-def local_date_of_epoch(epoch_seconds: str | Column, tz: str = "Asia/Shanghai") -> Column:
-    """Calendar date of epoch seconds in the given zone (UTC+8 by default)."""
-    return F.to_date(F.from_utc_timestamp(F.timestamp_seconds(_col(epoch_seconds)), tz))
+def local_date_of_epoch(epoch_seconds: str | Column, utc_offset_hours: float = 8.0) -> Column:
+    """Calendar date of epoch seconds at a fixed UTC offset (UTC+8 by default).
+
+    Plain integer arithmetic, so the answer does not depend on the session time zone."""
+    shifted = _col(epoch_seconds) + F.lit(int(utc_offset_hours * 3600))
+    return F.date_from_unix_date(F.floor(shifted / 86400).cast("int"))
 
 
 def payer(agent_consume: str | Column = "agent_consume", cost_uid: str | Column = "cost_uid",

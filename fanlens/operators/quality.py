@@ -14,7 +14,7 @@ from fanlens.functions.tags import parse_tag_entry
 LINE = ["order_id", "uid", "exposures", "ts"]
 
 
-def order_log_quality(boost_orders: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
+def order_log_quality(boost_orders: DataFrame, utc_offset_hours: float = 8.0) -> DataFrame:
     """Per daily file: ``lines``; ``repeated`` (rows minus distinct lines in the file);
     ``null_exposures``; ``late`` (UTC+8 day of ts before the file day); ``resent`` (rows whose
     order id has more than one distinct ts anywhere in the log)."""
@@ -22,7 +22,7 @@ def order_log_quality(boost_orders: DataFrame, tz: str = "Asia/Shanghai") -> Dat
                   .where(F.col("k") > 1).select("order_id", F.lit(True).alias("resent")))
     per_line = (boost_orders.groupBy("file_name", *LINE).agg(F.count(F.lit(1)).alias("c"))
                 .join(resent_ids, "order_id", "left"))
-    late = local_date_of_epoch("ts", tz) < file_day("file_name")
+    late = local_date_of_epoch("ts", utc_offset_hours) < file_day("file_name")
     c = F.col("c")
     return per_line.groupBy("file_name").agg(
         F.sum(c).cast("bigint").alias("lines"),

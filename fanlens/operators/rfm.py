@@ -10,7 +10,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fanlens.functions.columns import compact_day, local_date_of_epoch, payer, valid_yyyymmdd
+from fanlens.functions.columns import compact_day, file_day, local_date_of_epoch, payer, valid_yyyymmdd
 from fanlens.operators.stats import minmax_scale, piecewise_scale
 from fanlens.sources.tables import read_partitions
 
@@ -46,7 +46,7 @@ def unify_orders(spend_report: DataFrame, fans_report: DataFrame, since: str | N
 
 
 def price_orders(order_log: DataFrame, cpm: float | None = 21.0, dedupe: bool = True,
-                 tz: str = "Asia/Shanghai") -> DataFrame:
+                 utc_offset_hours: float = 8.0) -> DataFrame:
     """Order log as orders: repeated lines (equal order id, user, exposures and time, whatever
     the file) count once; an order id sent again with a new time is another order. Null
     exposures are dropped; amount = exposures / 1000 * cpm, or raw exposures when ``cpm`` is None."""
@@ -55,7 +55,7 @@ def price_orders(order_log: DataFrame, cpm: float | None = 21.0, dedupe: bool =
         df = df.dropDuplicates(ORDER_LINE_COLUMNS)
     amount = (F.col("exposures") / 1000.0 * F.lit(float(cpm))) if cpm is not None \
         else F.col("exposures").cast("double")
-    return df.select("uid", amount.alias("amount"), local_date_of_epoch("ts", tz).alias("order_date"))
+    return df.select("uid", amount.alias("amount"), local_date_of_epoch("ts", utc_offset_hours).alias("order_date"))
 
 
 def _as_date(as_of) -> object:
@@ -120,7 +120,8 @@ def label_new_users(inquiries: DataFrame, spend_report: DataFrame, fans_report:
                     since: str) -> DataFrame:
     """Entry-stage users: distinct inquirers with a file day >= ``since`` who have no order row
     in either report since that day (amounts do not matter; NULL ids never empty the result)."""
-    inquirers = (inquiries.where(F.substring("file_name", 1, 8) >= since)
+    since_day = valid_yyyymmdd(F.lit(since))
+    inquirers = (inquiries.where(file_day("file_name") >= since_day)
                  .select("uid").where(F.col("uid").isNotNull()).distinct())
     spend = read_partitions(spend_report, "dt", since=since).select(payer().alias("uid"))
     fans = read_partitions(fans_report, "dt", since=since).select(F.col("cust_uid").alias("uid"))

@@ -41,7 +41,7 @@ feat_t AS (
          r_scaled + log_f + 5 * log_m AS score
   FROM feat_flags
 ), nu AS (
-  SELECT DISTINCT uid FROM inquiries WHERE substr(file_name, 1, 8) >= '20260125' AND uid IS NOT NULL
+  SELECT DISTINCT uid FROM inquiries WHERE CASE WHEN regexp_full_match(substr(file_name, 1, 8), '[0-9]{8}') THEN try_strptime(substr(file_name, 1, 8), '%Y%m%d')::DATE END >= DATE '2026-01-25' AND uid IS NOT NULL
   EXCEPT
   SELECT uid FROM (
     SELECT CASE WHEN agent_consume > 0 THEN cost_uid ELSE cust_uid END AS uid FROM spend_report WHERE dt >= '20260125'

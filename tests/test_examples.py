@@ -26,7 +26,7 @@ def test_rfm_from_order_log(spark):
             ("o2", 2, 100, 1704067200), ("o3", 3, 10000, 1704412800), ("o4", 4, 10, 1704412800),
             ("o5", 5, None, 1704412800)]
     log = spark.createDataFrame(rows, "order_id string, uid bigint, exposures bigint, ts bigint")
-    feats = {r["uid"]: r for r in R.feature_table(R.price_orders(log, 21.0, tz="UTC"), "2024-01-10").collect()}
+    feats = {r["uid"]: r for r in R.feature_table(R.price_orders(log, 21.0, utc_offset_hours=0), "2024-01-10").collect()}
     assert set(feats) == {1, 2, 3}
     expect = {1: (1, 2, 63.0, 0.0, 1.0, 1.799341), 2: (9, 1, 2.1, 5.0, 0.0, 0.322219),
               3: (5, 1, 210.0, 2.5, 0.0, 2.322219)}
@@ -34,7 +34,7 @@ def test_rfm_from_order_log(spark):
         row = feats[uid]
         assert (row["r"], row["f"]) == (r, f)
         assert close(row["m"], m) and close(row["r_scaled"], rs) and close(row["log_f"], lf) and close(row["log_m"], lm)
-    scores = {r["uid"]: r["score"] for r in R.feature_table(R.price_orders(log, 21.0, tz="UTC"), "2024-01-10")
+    scores = {r["uid"]: r["score"] for r in R.feature_table(R.price_orders(log, 21.0, utc_offset_hours=0), "2024-01-10")
               .select("uid", S.value_score((1, 1, 5)).alias("score")).collect()}
     assert close(scores[1], 9.996703) and close(scores[2], 6.611096) and close(scores[3], 14.111096)
 

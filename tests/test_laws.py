@@ -146,3 +146,16 @@ def test_incremental_merge_resumes(spark, sf001, tmp_path):
     assert step.count() > 0 and len(full) == len(expected) and full.equals(again)
     assert (full.f.to_numpy() == expected.f.to_numpy()).all()
     assert abs(full.m - expected.m).max() < 1e-6
+
+
+def test_days_do_not_depend_on_session_time_zone(spark, sf001, tmp_path):
+    from tests.oracle import assert_same
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(rfm_jobs.order_log_rfm_features(spark, sf001, out_dir=str(tmp_path / "o")),
+                    duck(sf001, reference_sql("order_log_rfm_features")), ["uid"])
+        assert_same(conversion_jobs.inquiry_file_days(spark, sf001, out_dir=str(tmp_path / "i")),
+                    duck(sf001, reference_sql("inquiry_file_days")), None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
