@@ -72,3 +72,20 @@ def tag_entry_quality(user_tags: DataFrame) -> DataFrame:
         F.sum("n_valid").cast("bigint").alias("valid"),
         (F.sum("n_entries") - F.sum("n_valid")).cast("bigint").alias("invalid"),
         F.sum("n_rep").cast("bigint").alias("repeated_tags"))
+
+
+def key_concentration(df: DataFrame, key: Column, name: str, top: int = 10) -> DataFrame:
+    """One row for a table: ``source, rows, keys, top_key, top_rows, top_share, top_n_share`` where
+    the top key and the ``top`` largest keys' share of rows show how skewed the table is on that
+    key (NULL keys count as rows but not as keys). Per-key counts are partially aggregated
+    before the shuffle; only the ``top`` largest reach the final step."""
+    counts = df.select(key.alias("k")).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    keyed = counts.where(F.col("k").isNotNull())
+    biggest = keyed.orderBy(F.col("n").desc(), F.col("k").asc()).limit(top)
+    total = counts.select(F.sum("n")).scalar()
+    n_keys = keyed.select(F.count(F.lit(1))).scalar()
+    first = biggest.orderBy(F.col("n").desc(), F.col("k").asc()).limit(1)
+    top_sum = biggest.select(F.sum("n")).scalar()
+    return first.select(F.lit(name).alias("source"), total.cast("bigint").alias("rows"), n_keys.alias("keys"),
+                        F.col("k").cast("bigint").alias("top_key"), F.col("n").alias("top_rows"),
+                        (F.col("n") / total).alias("top_share"), (top_sum / total).alias("top_n_share"))

@@ -21,3 +21,22 @@ def spend_report_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_entry_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag snapshot: empty lists, malformed entries and tags repeated within a list."""
     return Q.tag_entry_quality(read_table(spark, data_dir, "user_tags"))
+
+
+def account_concentration(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """How much of each big table the largest accounts hold: order-log rows per buyer, spend
+    rows per payer, follower edges per followed account and inquiries per user. Sizes salting,
+    skew thresholds and broadcast limits before the nightly jobs run."""
+    from pyspark.sql import functions as F
+
+    from fanlens.functions.columns import payer
+    parts = [
+        Q.key_concentration(read_table(spark, data_dir, "boost_orders"), F.col("uid"), "boost_orders.uid", top),
+        Q.key_concentration(read_table(spark, data_dir, "spend_report"), payer(), "spend_report.payer", top),
+        Q.key_concentration(read_table(spark, data_dir, "follows"), F.col("atten_uid"), "follows.atten_uid", top),
+        Q.key_concentration(read_table(spark, data_dir, "inquiries"), F.col("uid"), "inquiries.uid", top),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join splitting, runtime
-# broadcast decisions), UTC session time, and no web UI.
+# broadcast decisions), UTC session time, no web UI, single-threaded BLAS in Python workers.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -20,6 +20,11 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # One BLAS thread per Python worker: Spark already runs one task per core, and the NumPy
+    # cells of the blocked jobs would otherwise oversubscribe every core.
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
+    "spark.executorEnv.MKL_NUM_THREADS": "1",
 }
 
 
