@@ -116,10 +116,13 @@ def top_matches(positive: DataFrame, advertisers: DataFrame, influencers: DataFr
 
     Zero fill never needs the full product: an advertiser's zero-similarity rows in rank order
     are the smallest influencer ids it has no positive pair with, and they always lie among
-    the ``k`` smallest influencer ids overall (a bounded, broadcast table of k rows)."""
-    smallest = influencers.select(F.col("uid").alias("influencer")).orderBy("influencer").limit(k)
-    fill = (advertisers.select(F.col("uid").alias("advertiser"))
-            .crossJoin(F.broadcast(smallest))
+    the ``k`` smallest influencer ids overall (k ids, fetched by a distributed top-k)."""
+    smallest = [r["uid"] for r in influencers.select("uid").orderBy("uid").limit(k).collect()]
+    if not smallest:
+        return positive.sparkSession.createDataFrame(
+            [], "advertiser bigint, influencer bigint, similarity double, rank int")
+    fill = (advertisers.select(F.col("uid").alias("advertiser"),
+                               F.explode(F.array(*[F.lit(u).cast("bigint") for u in smallest])).alias("influencer"))
             .join(positive.select("advertiser", "influencer"), ["advertiser", "influencer"], "left_anti")
             .withColumn("similarity", F.lit(0.0)))
     cand = positive.select("advertiser", "influencer", "similarity").unionByName(fill)

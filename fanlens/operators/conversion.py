@@ -78,8 +78,8 @@ def cohorts(inquiries: DataFrame, hist: DataFrame, cap: int = 6) -> DataFrame:
 def day_grid(spark: SparkSession, start, days: int, cohort_ids: list[int]) -> DataFrame:
     """Every (day, cohort) cell of the report (days x cohorts rows)."""
     start = _date(start)
-    return (spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
-            .crossJoin(spark.createDataFrame([(c,) for c in cohort_ids], "cohort int")))
+    cohorts_col = F.explode(F.array(*[F.lit(int(c)) for c in cohort_ids])).alias("cohort")
+    return spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"), cohorts_col)
 
 
 def cohort_conversion(inquiries: DataFrame, boost_orders: DataFrame, start, days: int = 7,

@@ -80,13 +80,18 @@ def source_key(data_dir: str) -> str:
     return f"{slug}-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:8]}"
 
 
+# Version of the on-disk layout of job folders; a new layout starts from empty folders instead
+# of reading tables written in an older format.
+LAYOUT = "layout2"
+
+
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, data_dir: str | None = None) -> str:
     """Folder a job writes into: ``out_dir`` when given, else
-    ``<shared root>/fanlens/<job>/<source>``. Keying the default by the source folder keeps the
-    state of stateful jobs (merged labels, merged order state, models) apart per input."""
+    ``<shared root>/fanlens/<layout>/<job>/<source>``. Keying the default by the source folder
+    keeps the state of stateful jobs (merged labels, merged order state, models) apart per input."""
     if out_dir:
         return out_dir.rstrip("/")
-    base = f"{shared_root(spark)}/fanlens/{job}"
+    base = f"{shared_root(spark)}/fanlens/{LAYOUT}/{job}"
     return f"{base}/{source_key(data_dir)}" if data_dir else base
 
 
