@@ -22,9 +22,10 @@ def snapshot_tags(user_tags: DataFrame, dt: str = "working") -> DataFrame:
             .repartition("uid").distinct())
 
 
-def explode_tags(tag_rows: DataFrame) -> DataFrame:
-    """``uid, tag, score``: one row per valid entry (a tag repeated in a list gives a row each)."""
-    return tag_entries(tag_rows, "tags", keep=("uid",))
+def explode_tags(tag_rows: DataFrame, drop_digits: int = 0) -> DataFrame:
+    """``uid, tag, score``: one row per valid entry (a tag repeated in a list gives a row each).
+    ``drop_digits`` cuts that many trailing characters from each score first."""
+    return tag_entries(tag_rows, "tags", keep=("uid",), drop_digits=drop_digits)
 
 
 def follower_edges(follows: DataFrame, dt: str = "20260131") -> DataFrame:

@@ -108,6 +108,12 @@ def cohort_conversion(inquiries: DataFrame, boost_orders: DataFrame, start, days
                       ratio_half_up(b, i, 3).alias("rate"))
 
 
+def new_user_conversion(inquiries: DataFrame, boost_orders: DataFrame, start, days: int = 7) -> DataFrame:
+    """``day, buyers, inquirers, rate`` among prospects (cohort 0) for every window day."""
+    return (cohort_conversion(inquiries, boost_orders, start, days).where(F.col("cohort") == 0)
+            .select("day", "buyers", "inquirers", "rate"))
+
+
 def inquiry_days(inquiries: DataFrame) -> DataFrame:
     """``uid, file_day, ask_date, late, source`` for rows whose file name starts with a valid
     day; ``late`` = filed after the day the inquiry happened."""

@@ -100,6 +100,12 @@ def test_tag_entries_odd_lists(spark):
     assert got == [(1, "", 3), (1, " f ", 4), (1, "a", 1), (1, "a", 2), (1, "e", 7), (4, "i", 5)]
 
 
+def test_score_suffix_cut(spark):
+    df = spark.createDataFrame([(1, "x:300,y:12,z:5")], "uid bigint, tags string")
+    got = sorted((r["tag"], r["score"]) for r in tag_entries(df, drop_digits=2).collect())
+    assert got == [("x", 3)]
+
+
 def test_audience_profile_and_similarity(spark):
     edges = spark.createDataFrame([(101, 1), (102, 1), (101, 1)], "fans_uid bigint, atten_uid bigint").distinct()
     entries = tag_entries(spark.createDataFrame([(101, "x:3,y:1"), (102, "x:2")], "uid bigint, tags string"))
