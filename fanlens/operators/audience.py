@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanlens.functions.tags import tag_entries
+from fanlens.operators.skew import salted_join
 from fanlens.operators.stats import sorted_index
 
 
@@ -82,10 +83,11 @@ def profile_norms(profile: DataFrame) -> DataFrame:
 
 def positive_similarities(adv: DataFrame, inf: DataFrame) -> DataFrame:
     """``advertiser, influencer, similarity`` for pairs sharing at least one tag: cosine of the
-    follower-count vectors, norms over each account's kept tags. Computed by a join on tag."""
+    follower-count vectors, norms over each account's kept tags. Computed by a join on tag in
+    which a tag held by very many advertisers is split across tasks."""
     a = adv.select(F.col("account").alias("advertiser"), "tag", F.col("fans").alias("fa"))
     i = inf.select(F.col("account").alias("influencer"), "tag", F.col("fans").alias("fi"))
-    dots = (a.join(i, "tag").groupBy("advertiser", "influencer")
+    dots = (salted_join(a, i, "tag").groupBy("advertiser", "influencer")
             .agg(F.sum(F.col("fa").cast("double") * F.col("fi")).alias("dot")))
     na = profile_norms(adv).select(F.col("account").alias("advertiser"), F.col("norm").alias("na"))
     ni = profile_norms(inf).select(F.col("account").alias("influencer"), F.col("norm").alias("ni"))

@@ -226,3 +226,13 @@ def test_unified_orders_drop_invalid_rows(spark):
                                  "cust_uid bigint, consume double, post_date string, dt string")
     got = sorted((r["uid"], r["amount"], r["order_date"]) for r in R.unify_orders(spend, fans, "20251101").collect())
     assert got == [(2, -10.0, dt.date(2025, 12, 2)), (8, 3.0, dt.date(2025, 12, 7)), (9, 9.0, dt.date(2025, 12, 1))]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from fanlens.operators.skew import salted_join
+    # One hot key with most of the rows, plus cold keys and a NULL key.
+    left = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 1), (3, 2), (None, 3)], "k bigint, a bigint")
+    right = spark.createDataFrame([(1, 10), (1, 11), (2, 12), (4, 13), (None, 14)], "k bigint, b bigint")
+    got = sorted(tuple(r) for r in salted_join(left, right, "k", salts=8, min_share=0.1, min_rows=10).collect())
+    want = sorted(tuple(r) for r in left.join(right, "k").collect())
+    assert got == want and len(got) == 601
