@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (seen order lines, seen edges) on local disk with RocksDB, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # One BLAS thread per Python worker: Spark already runs one task per core, and the NumPy
     # cells of the blocked jobs would otherwise oversubscribe every core.
     "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",

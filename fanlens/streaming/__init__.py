@@ -1,4 +1,5 @@
-"""Incremental jobs on Structured Streaming: file sources read in arrival order, one
+"""Incremental jobs on Structured Streaming: file sources read in arrival order, repeated lines
+and edges recognised by Spark's state store (so a batch never re-reads what came before), one
 ``foreachBatch`` merge per micro-batch into tables keyed by batch id, and a checkpoint.
 
 Exactly-once: Spark replays an unfinished micro-batch with the same id and the same files, and
