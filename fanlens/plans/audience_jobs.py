@@ -97,12 +97,16 @@ def top_audience_tags(spark: SparkSession, data_dir: str, follow_dt: str = FOLLO
 
 
 def _matching_inputs(spark, data_dir, run_job, out_dir=None):
-    """Kept profiles written once, restricted to each list; list members without a profile
-    are dropped."""
+    """Kept profiles of the listed accounts only, written once and restricted to each list;
+    list members without a profile are dropped. A profile depends only on its own account's
+    followers, so edges are cut to the two lists before the follower join (most followed
+    accounts are on neither list)."""
     from fanlens.session import run_dir
-    prof = save_table(profiles(spark, data_dir).select("account", "tag", "fans"),
-                      f"{run_dir(spark, run_job)}/profiles")
     advertisers, kols = _lists(spark, data_dir)
+    listed = advertisers.unionByName(kols).distinct().withColumnRenamed("uid", "atten_uid")
+    edges = _edges(spark, data_dir).join(listed, "atten_uid", "left_semi")
+    prof = A.top_audience_tags(A.audience_profile(edges, _entries(spark, data_dir)))
+    prof = save_table(prof.select("account", "tag", "fans"), f"{run_dir(spark, run_job)}/profiles")
     with_profile = prof.select(F.col("account").alias("uid")).distinct()
     advertisers = advertisers.join(with_profile, "uid", "left_semi")
     kols = kols.join(with_profile, "uid", "left_semi")
