@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fanlens.llm.bpe import decode, encode
 from fanlens.llm.jaccard_join import similar_groups
+from fanlens.llm.packing import pack_documents
 from fanlens.session import run_dir
 
 
@@ -12,6 +17,28 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _ranks(folder: str | None, name: str) -> str:
+    """A rank file in ``folder``, by default the one that TOKENIZER_DIR names on every machine."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles agree to 90 % or more."""
     return similar_groups(_table(spark, data_dir, "documents"), run_dir(spark, "near_copy_groups"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Token counts and digests of all documents' ids and of the bytes decoded from them, to compare
+    a corpus before and after it is stored as tokens."""
+    ranks = _ranks(tokenizers, "byte_bpe_multi_50k.tiktoken")
+    docs = _table(spark, data_dir, "documents").select("doc_id", encode(F.col("text"), ranks).alias("t"))
+    docs = docs.select("doc_id", "t", decode(F.col("t.ids"), F.col("t.offsets"), ranks).alias("decoded"))
+    ids = F.array_join(F.col("t.ids").cast("array<string>"), ",")
+    return docs.select("doc_id", F.size("t.ids").cast("bigint").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Places of all documents, tokenised, in training sequences of 2048 tokens."""
+    return pack_documents(_table(spark, data_dir, "documents"), _ranks(tokenizers, "byte_bpe_50k.tiktoken"),
+                          run_dir(spark, "packed_sequences"))
