@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanlens.llm import language, quality_classifier
 from fanlens.llm.bpe import decode, encode
+from fanlens.llm.compression_rules import quality_rules
 from fanlens.llm.jaccard_join import similar_groups
 from fanlens.llm.packing import pack_documents
 from fanlens.session import run_dir
@@ -42,3 +44,38 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None
     """Places of all documents, tokenised, in training sequences of 2048 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"), _ranks(tokenizers, "byte_bpe_50k.tiktoken"),
                           run_dir(spark, "packed_sequences"))
+
+
+def held_out() -> Column:
+    """A quarter of the documents, by id, from which nothing is learned: predictions for them show
+    true accuracy."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    model = language.fit(docs.where(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"), language.identify(F.col("text"), model).alias("p")).select(
+        "doc_id", "held_out", "p.*")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.Model:
+    """The classifier of ``labels.quality``, fitted on documents that are not held out."""
+    labels = _table(spark, data_dir, "labels").where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    # The labels of the sample are few, so that only the documents' own rows are searched for them.
+    sample = labels.orderBy(F.xxhash64("doc_id"), "quality").limit(quality_classifier.SAMPLE)
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality_classifier.fit(docs.join(F.broadcast(sample), "doc_id"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it reaches 0.7."""
+    score = quality_classifier.score(F.col("text"), quality_model(spark, data_dir))
+    return (_table(spark, data_dir, "documents").select("doc_id", held_out().alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics, compression and the resulting verdict for every document."""
+    return _table(spark, data_dir, "documents").select("doc_id", quality_rules(F.col("text")).alias("q")).select("doc_id", "q.*")
