@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanlens.llm import language, quality_classifier
+from fanlens.llm import language, license_scan, quality_classifier, secret_scan, url_filter
 from fanlens.llm.bpe import decode, encode
 from fanlens.llm.compression_rules import quality_rules
 from fanlens.llm.jaccard_join import similar_groups
 from fanlens.llm.packing import pack_documents
+from fanlens.llm.topk_search import search
 from fanlens.session import run_dir
 
 
@@ -79,3 +80,36 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics, compression and the resulting verdict for every document."""
     return _table(spark, data_dir, "documents").select("doc_id", quality_rules(F.col("text")).alias("q")).select("doc_id", "q.*")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document, places also as a digest to compare scans."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("s", lambda s: s.kind == kind)).cast("bigint")
+
+    docs = _table(spark, data_dir, "documents").select("doc_id", secret_scan.scan(F.col("text")).alias("s"))
+    base = F.filter("s", lambda s: s.kind != "checked")
+    return docs.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                       F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("s")).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices of every document with their coverage, an empty list where there is none."""
+    return _table(spark, data_dir, "documents").select("doc_id", license_scan.scan(F.col("text")).alias("licenses"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products with any other vector for every fiftieth vector."""
+    return search(_table(spark, data_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def judged_pages(spark: SparkSession, data_dir: str, rules: dict[str, str] | None = None) -> DataFrame:
+    """Whether each page may be used, by the rules for its host and path."""
+    judged = url_filter.judge(F.col("url"), url_filter.publish(spark, URL_RULES if rules is None else rules))
+    return _table(spark, data_dir, "pages").select("page_id", judged.alias("j")).select("page_id", "j.*")
