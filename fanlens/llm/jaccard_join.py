@@ -120,30 +120,32 @@ def _sketch(tokens: np.ndarray) -> np.ndarray:
 
 
 def _links(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Enough links between ``left`` and ``right`` rows to connect all that are linked."""
+    """Enough links between ``left`` and ``right`` rows to connect all that are linked.
+
+    A row is compared with all others at once: sketches rule most out, and a table of the row's own
+    tokens counts what the rest have in common with it. Rows that are connected already are skipped."""
     sizes = np.array([len(s) for s in sets], np.int64)
+    starts = np.cumsum(sizes) - sizes
     sketches = np.stack([_sketch(s) for s in sets])
-    root = np.arange(len(sets))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    found = []
+    tokens = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    own, group, found = np.zeros(len(tokens), np.int64), np.arange(len(sets)), []
     for i in left:
         other = right[right > i] if left is right else right
-        both = sizes[other] + sizes[i]
+        other = other[group[other] != group[i]]
         apart = np.bitwise_count(sketches[other] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        for j in other[apart * (100 + percent) <= both * (100 - percent)]:
-            a, b = find(i), find(j)
-            if a == b:
-                continue
-            common = int(sizes[i] + sizes[j]) - len(np.unique(np.concatenate([sets[i], sets[j]])))
-            if 100 * common >= percent * (int(sizes[i] + sizes[j]) - common):
-                root[b] = a
-                found.append((int(ids[i]), int(ids[j])))
+        other = other[apart * (100 + percent) <= (sizes[other] + sizes[i]) * (100 - percent)]
+        if not len(other):
+            continue
+        mine = tokens[starts[i]:starts[i] + sizes[i]]
+        own[mine] = 1
+        ends = np.cumsum(sizes[other])
+        places = np.arange(ends[-1]) + np.repeat(starts[other] - ends + sizes[other], sizes[other])
+        common = np.add.reduceat(own[tokens[places]], ends - sizes[other])
+        own[mine] = 0
+        linked = other[100 * common >= percent * (sizes[other] + sizes[i] - common)]
+        joined, first = np.unique(group[linked], return_index=True)
+        found += [(int(ids[i]), int(ids[j])) for j in linked[first]]
+        group[np.isin(group, joined)] = group[i]
     return found
 
 
