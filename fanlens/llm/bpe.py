@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import base64
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.llm.text import CHUNK, chunks
@@ -26,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LETTER, NUMBER, OTHER, SHORT, LONG, WHITE, JOINED, ALONE, END = range(9)
 BLANK, QUOTE = WHITE, SHORT
 FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_WHITE, AFTER_BLANK, ONE_LEFT, TWO_LEFT = range(8)
-CACHED = 300_000
+CACHED = 100_000
 
 # Class of a white character by what follows: more white or the end (0-15), anything else (16-31).
 _WHITE_BEFORE = np.tile(np.arange(16, dtype=np.uint8), 2)
@@ -141,21 +143,42 @@ def library_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
 
 
-class Encoder:
-    """Ranks of one file, and the ids of every slice met so far as little-endian bytes."""
+class Vocabulary:
+    """The bytes of all tokens in one array: token i has ``lengths[i]`` of them from ``places[i]`` on."""
 
-    def __init__(self, path: str):
-        ranks = read_ranks(path)
+    def __init__(self, ranks: dict[bytes, int]):
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
         self.lengths = np.array([len(t) for t in tokens], np.int32)
         self.places = np.cumsum(self.lengths, dtype=np.int64) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The bytes of each run ``ids[ends[i]:ends[i + 1]]``, every token put at its offset."""
+        sizes = self.lengths[ids]
+        sums = np.zeros(len(ids) + 1, np.int64)
+        np.cumsum(sizes, out=sums[1:])
+        shift = np.repeat(sums[ends[:-1]] - np.append(offsets, 0)[ends[:-1]], np.diff(ends))
+        data, inside = np.zeros(sums[-1], np.uint8), np.arange(sums[-1]) - np.repeat(sums[:-1], sizes)
+        data[np.repeat(offsets + shift, sizes) + inside] = self.bytes[np.repeat(self.places[ids], sizes) + inside]
+        return [data[a:b].tobytes() for a, b in zip(sums[ends[:-1]], sums[ends[1:]])]
+
+
+class Encoder:
+    """Ranks of one file, and the ids of slices met before as little-endian bytes."""
+
+    def __init__(self, path: str):
+        self.path, ranks = path, read_ranks(path)
+        self.tokens = Vocabulary(ranks)
+        self.lengths = self.tokens.lengths
         self.cache: dict[str, bytes] = {}
-        # The library merges pairs. These patterns give it slices as they are.
-        self.whole, self.apart = (tiktoken.Encoding("slices", pat_str=p, mergeable_ranks=ranks, special_tokens={})
-                                  for p in (r"(?s:.+)", r"[^\x00]+"))
+        # The library merges pairs. Slices reach it as they are, either side of a NUL or (rarely) alone.
+        self.apart = tiktoken.Encoding("slices", pat_str=r"[^\x00]+", mergeable_ranks=ranks, special_tokens={})
+
+    @functools.cached_property
+    def whole(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("slice", pat_str=r"(?s:.+)", mergeable_ranks=read_ranks(self.path), special_tokens={})
 
     def _merge(self, pieces: list[str]) -> None:
         """Add the ids of new slices to the cache; the library merges all of them in one call."""
@@ -190,26 +213,39 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def encode(text: Column, ranks: str) -> Column:
-    """``ids`` and ``offsets`` (the byte at which each token starts) of every whole text, without
-    special tokens: their strings are ordinary text. NULL and empty texts have no ids.
+@functools.cache
+def vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(read_ranks(path))
+
+
+def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", verify: bool = False) -> DataFrame:
+    """``id_col``, ``ids`` and ``offsets`` (the byte at which each token starts) of every whole text,
+    without special tokens: their strings are ordinary text. With ``verify`` also ``decoded``, the bytes
+    made from the ids again. NULL and empty texts have no ids, repeated rows each get theirs, other
+    columns are ignored.
 
     ``ranks`` is a rank file (base64 token and rank per line) that every worker can open."""
 
-    @F.arrow_udf("struct<ids: array<int>, offsets: array<int>>")
-    def run(col: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoder(ranks)
-        parts = [x for part in chunks(col) for x in codec.encode(part)]
-        ends = np.zeros(len(parts) + 1, np.int32)
-        np.cumsum([len(x) // 4 for x in parts], out=ends[1:])
-        ids = np.frombuffer(b"".join(parts), "<i4")
-        sums = np.zeros(len(ids) + 1, np.int64)
-        np.cumsum(codec.lengths[ids], out=sums[1:])
-        offsets = (sums[:-1] - np.repeat(sums[ends[:-1]], np.diff(ends))).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (ids, offsets)]
-        return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
-
-    return run.asNondeterministic()(text)
+        for batch in batches:
+            at = 0
+            for part in chunks(batch.column(1)):  # one small batch each: tokens take more room than text
+                texts = codec.encode(part)
+                ends = np.cumsum([0, *(len(x) // 4 for x in texts)])
+                ids = np.frombuffer(b"".join(texts), "<i4")
+                sums = np.cumsum(codec.lengths[ids], dtype=np.int64) - codec.lengths[ids]
+                offsets = (sums - np.repeat(np.append(sums, 0)[ends[:-1]], np.diff(ends))).astype(np.int32)
+                columns = [batch.column(0).slice(at, len(part)),
+                           *(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x)) for x in (ids, offsets))]
+                if verify:
+                    columns.append(pa.array(codec.tokens.decode(ids, offsets, ends), pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, [id_col, "ids", "offsets", "decoded"][:len(columns)])
+                at += len(part)
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    more = ", decoded binary" if verify else ""
+    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, offsets array<int>{more}")
 
 
 def decode(ids: Column, offsets: Column, ranks: str) -> Column:
@@ -218,22 +254,13 @@ def decode(ids: Column, offsets: Column, ranks: str) -> Column:
 
     @F.arrow_udf("binary")
     def run(col: pa.Array, places: pa.Array) -> pa.Array:
-        codec, out = encoder(ranks), []
         flat, at = col.flatten().to_numpy(), places.flatten().to_numpy()
-        ends = np.cumsum([0, *(len(x) if x.is_valid else 0 for x in col)])
-        lo = 0
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(col), 0).to_pylist()])
+        out, lo = [], 0
         while lo < len(ends) - 1:
             hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + CHUNK // 4, side="right")) - 1)
-            a, b = ends[lo], ends[hi]
-            sizes = codec.lengths[flat[a:b]]
-            sums = np.zeros(b - a + 1, np.int64)
-            np.cumsum(sizes, out=sums[1:])
-            first = np.minimum(ends[lo:hi], len(at) - 1)
-            shift = np.repeat(sums[ends[lo:hi] - a] - at[first], np.diff(ends[lo:hi + 1])) if b > a else sums[:0]
-            data = np.zeros(sums[-1], np.uint8)
-            where = np.arange(sums[-1]) - np.repeat(sums[:-1], sizes)
-            data[np.repeat(at[a:b] + shift, sizes) + where] = codec.bytes[np.repeat(codec.places[flat[a:b]], sizes) + where]
-            out += [data[sums[x - a]:sums[y - a]].tobytes() for x, y in zip(ends[lo:hi], ends[lo + 1:hi + 1])]
+            own = slice(ends[lo], ends[hi])
+            out += vocabulary(ranks).decode(flat[own], at[own], ends[lo:hi + 1] - ends[lo])
             lo = hi
         return pa.array(out, pa.binary())
 

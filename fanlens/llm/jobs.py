@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanlens.llm import language, license_scan, quality_classifier, secret_scan, url_filter
-from fanlens.llm.bpe import decode, encode
+from fanlens.llm.bpe import encode
 from fanlens.llm.compression_rules import quality_rules
 from fanlens.llm.jaccard_join import similar_groups
 from fanlens.llm.packing import pack_documents
@@ -34,10 +34,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None
     """Token counts and digests of all documents' ids and of the bytes decoded from them, to compare
     a corpus before and after it is stored as tokens."""
     ranks = _ranks(tokenizers, "byte_bpe_multi_50k.tiktoken")
-    docs = _table(spark, data_dir, "documents").select("doc_id", encode(F.col("text"), ranks).alias("t"))
-    docs = docs.select("doc_id", "t", decode(F.col("t.ids"), F.col("t.offsets"), ranks).alias("decoded"))
-    ids = F.array_join(F.col("t.ids").cast("array<string>"), ",")
-    return docs.select("doc_id", F.size("t.ids").cast("bigint").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+    docs = encode(_table(spark, data_dir, "documents"), ranks, verify=True)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return docs.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

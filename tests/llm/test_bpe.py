@@ -46,12 +46,14 @@ def test_any_text(library):
 
 def test_round_trip_and_parts(spark, library):
     texts = [None, *ODD, None]
-    df = docs_of(spark, texts).select("doc_id", "text", encode(F.col("text"), MULTI).alias("t"))
-    df = df.select("doc_id", "t", decode(F.col("t.ids"), F.col("t.offsets"), MULTI).alias("all"),
-                   decode(F.slice("t.ids", 3, 9), F.slice("t.offsets", 3, 9), MULTI).alias("part"))
-    for doc_id, t, whole, part in df.collect():
+    df = encode(docs_of(spark, texts).selectExpr("*", "1 as ids"), MULTI, verify=True)
+    df = df.select("doc_id", F.struct("ids", "offsets", "decoded"), decode(F.col("ids"), F.col("offsets"), MULTI).alias("all"),
+                   decode(F.slice("ids", 3, 9), F.slice("offsets", 3, 9), MULTI).alias("part"))
+    rows = df.collect()
+    assert len(rows) == len(texts)
+    for doc_id, t, whole, part in rows:
         data, want = (texts[doc_id] or "").encode(), library.encode_ordinary(texts[doc_id] or "")
-        assert t.ids == want and whole == data
+        assert t.ids == want and whole == data == t.decoded
         assert part == b"".join(map(library.decode_single_token_bytes, want[2:11]))
         assert all(data[a:].startswith(library.decode_single_token_bytes(i)) for i, a in zip(t.ids, t.offsets))
-    assert docs_of(spark, []).select(encode(F.col("text"), MULTI)).collect() == []
+    assert encode(docs_of(spark, []), MULTI).collect() == []
