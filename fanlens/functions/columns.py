@@ -13,7 +13,7 @@ def _col(c: str | Column) -> Column:
 def valid_yyyymmdd(c: str | Column) -> Column:
     """``yyyyMMdd`` text -> date; NULL unless the text is exactly eight digits of a real day."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def compact_day(c: str | Column) -> Column:
@@ -52,3 +52,7 @@ def ratio_half_up(numerator: str | Column, denominator: str | Column, places: in
     scale = 10 ** places
     q = F.floor((n * (2 * scale) + d) / (d * 2))
     return F.when(d > 0, q.cast("double") / scale)
+
+
+# A decimal number written out, without exponent, type suffix or names such as Infinity.
+DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"

@@ -21,7 +21,7 @@ def parse_tag_entry(entry: str | Column, drop_digits: int = 0) -> tuple[Column,
     if drop_digits:
         after = F.when(F.length(after) > drop_digits,
                        F.substring(after, F.lit(1), F.length(after) - F.lit(drop_digits)))
-    score = F.when((colon > 0) & after.rlike(r"^[0-9]+$"), after.try_cast("bigint"))
+    score = F.when((colon > 0) & after.rlike(r"^[0-9]+\z"), after.try_cast("bigint"))
     tag = F.substring_index(e, ":", 1)
     return tag, score, score.isNotNull()
 

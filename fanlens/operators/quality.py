@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.functions.columns import file_day, local_date_of_epoch, payer, valid_yyyymmdd
-from fanlens.functions.tags import parse_tag_entry
+from fanlens.functions.tags import parse_tag_entry, tag_entries
 
 LINE = ["order_id", "uid", "exposures", "ts"]
 
@@ -89,3 +89,20 @@ def key_concentration(df: DataFrame, key: Column, name: str, top: int = 10) -> D
     return first.select(F.lit(name).alias("source"), total.cast("bigint").alias("rows"), n_keys.alias("keys"),
                         F.col("k").cast("bigint").alias("top_key"), F.col("n").alias("top_rows"),
                         (F.col("n") / total).alias("top_share"), (top_sum / total).alias("top_n_share"))
+
+
+def tag_list_coverage(user_tags: DataFrame, tag_list: DataFrame) -> DataFrame:
+    """``dt, entries, known, share, unknown_tags, unused_tags`` over distinct rows of ``user_tags``; tags
+    are compared exactly. ``share`` is NULL for a snapshot without valid entries."""
+    rows = user_tags.select("dt", "uid", "tags").distinct()
+    counts = tag_entries(rows, keep=("dt",)).groupBy("dt", "tag").agg(F.count(F.lit(1)).alias("n"))
+    listed = tag_list.select("tag").distinct().withColumn("listed", F.lit(True))
+    known = F.coalesce("listed", F.lit(False))
+    found = counts.join(listed, "tag", "left").groupBy("dt").agg(
+        F.sum("n").alias("entries"), F.sum(F.when(known, F.col("n"))).alias("known"),
+        F.count_if(~known).alias("unknown_tags"), F.count_if(known).alias("used"))
+    size = listed.select(F.count(F.lit(1))).scalar()
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return rows.select("dt").distinct().join(found, "dt", "left").select(
+        "dt", zero("entries").alias("entries"), zero("known").alias("known"), (zero("known") / F.col("entries")).alias("share"),
+        zero("unknown_tags").alias("unknown_tags"), (size - zero("used")).alias("unused_tags"))

@@ -217,12 +217,6 @@ def squared_distance(a: list[Column], b: list[Column]) -> Column:
     return acc
 
 
-def cluster_cost(assigned_with_centers: DataFrame) -> Column:
-    """Sum of squared distances of points to their assigned centres (an aggregate column)."""
-    d = squared_distance([F.col(c) for c in FEATURE_COLUMNS],
-                         [F.col("center_r"), F.col("center_f"), F.col("center_m")])
-    return F.sum(d)
-
 
 def cluster_report(model, points: DataFrame) -> DataFrame:
     """Per non-empty cluster: size, centre and the total cost (same on every row)."""
@@ -266,10 +260,6 @@ def color_of(cluster: Column) -> Column:
                              F.element_at(colors, cluster + 1)), F.lit("grey"))
 
 
-def cluster_sizes(assigned: DataFrame) -> DataFrame:
-    """``cluster, users`` ordered by cluster id descending (as the training report prints)."""
-    return assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("users")).orderBy(F.col("cluster").desc())
-
 
 def split_train_test(df: DataFrame, weights=(0.7, 0.3), seed: int = 17, key: str | None = None):
     """Random holdout. With ``key`` the split is a hash of that column, so a row lands on the

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fanlens.functions.columns import DECIMAL
 from fanlens.sources.text import split_fields
 
 
@@ -13,7 +14,7 @@ def leaderboard(lines: DataFrame, line: str = "line") -> DataFrame:
     integer. Summed by field 0 (exact text), largest first, ties by key."""
     f = F.split(F.col(line), ",", -1)
     cnt = F.get(f, 1)
-    value = F.when(cnt.rlike(r"^[+-]?[0-9]+$"), cnt.try_cast("bigint"))
+    value = F.when(cnt.rlike(r"^[+-]?[0-9]+\z"), cnt.try_cast("bigint"))
     kept = (lines.where(~F.col(line).contains('"'))
             .select(F.get(f, 0).alias("key"), F.size(f).alias("n"), value.alias("v"))
             .where((F.col("n") >= 2) & F.col("v").isNotNull()))
@@ -32,6 +33,6 @@ def revenue_by_user(lines: DataFrame, line: str = "line", min_fields: int = 30,
     user_txt = F.get(F.col("f"), 2)
     amount_txt = F.element_at(F.col("f"), -from_end)
     out = df.select(F.when(user_txt.rlike("^[0-9]+$"), user_txt.try_cast("bigint")).alias("uid"),
-                    amount_txt.try_cast("double").alias("amount"))
-    out = out.where(F.col("uid").isNotNull() & F.col("amount").isNotNull() & ~F.isnan("amount"))
+                    F.when(amount_txt.rlike(DECIMAL), amount_txt.try_cast("double")).alias("amount"))
+    out = out.where(F.col("uid").isNotNull() & F.col("amount").isNotNull())
     return out.groupBy("uid").agg(F.sum("amount").alias("revenue"))

@@ -40,3 +40,9 @@ def account_concentration(spark: SparkSession, data_dir: str, top: int = 10) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def tag_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag snapshot: how many of the valid entries use a tag of the vocabulary, how many tags are
+    not in it and how many of its tags nobody holds, to notice when the vocabulary needs an update."""
+    return Q.tag_list_coverage(read_table(spark, data_dir, "user_tags"), read_table(spark, data_dir, "tag_list"))

@@ -188,7 +188,8 @@ def incremental_rfm_merge(spark: SparkSession, data_dir: str, since: str = SINCE
     ``max_merges`` the versions written by one run (a later run continues)."""
     from fanlens.sources.versioned import committed, committed_versions
 
-    root = job_dir(spark, "incremental_rfm_merge", out_dir, data_dir)
+    # State that starts on another day is another state.
+    root = f"{job_dir(spark, 'incremental_rfm_merge', out_dir, data_dir)}/since-{since}"
     state_root, log_root = f"{root}/state", f"{root}/merged"
     spend = read_table(spark, data_dir, "spend_report")
     fans = read_table(spark, data_dir, "fans_report")

@@ -45,13 +45,3 @@ def appended_before(spark: SparkSession, root: str, batch_id: int | None, schema
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*parts)
-
-
-def anti_join_null_safe(df: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``df`` whose keys (NULL equal to NULL) are not in ``seen``."""
-    s = seen.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(s[f"_s_{k}"])
-        cond = c if cond is None else cond & c
-    return df.join(s, cond, "left_anti")

@@ -5,6 +5,7 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types
 
 from fanlens.functions.tags import tag_entries
 from fanlens.operators import audience as A
@@ -14,7 +15,8 @@ from fanlens.operators import rfm as R
 from fanlens.operators import segments as S
 from fanlens.operators import totals as T
 from fanlens.operators.stats import order_statistics, piecewise_scale, sorted_index
-from fanlens.operators.vectors import vector_cosine
+from fanlens.operators.vectors import all_vector_pairs, vector_cosine
+from fanlens.sources.text import read_daily_files, read_delimited
 
 
 def close(a, b, tol=1e-6):
@@ -158,12 +160,12 @@ def test_recommendations_example(spark):
 
 
 def test_one_user_against_all(spark):
-    matrix = {10: [2, 3, 1, 0, 1], 11: [1, 2, 2, 1, 4], 12: [2, 1, 0, 1, 4], 13: [3, 2, 0, 5, 3], 14: [5, 3, 1, 1, 2]}
-    rows = [(u, f"i{k}", float(v)) for u, vals in matrix.items() for k, v in enumerate(vals) if v]
+    # Lengths 5, 5, 13 and 10: cosines with user 1 are 1, 24/25, 25/65 and 50/50.
+    ratings = {1: {"a": 3, "b": 4}, 2: {"a": 4, "b": 3}, 3: {"a": 3, "b": 4, "c": 12}, 4: {"a": 6, "b": 8}}
+    rows = [(u, i, float(v)) for u, given in ratings.items() for i, v in given.items()]
     r = spark.createDataFrame(rows, "user bigint, item string, rating double")
-    got = {x["user"]: x["similarity"] for x in C.similar_to_target(r, r.where("user = 11").select("item", "rating")).collect()}
-    expect = {10: 0.708918, 11: 1.0, 12: 0.878054, 13: 0.686555, 14: 0.682191}
-    assert all(close(got[u], v) for u, v in expect.items())
+    got = {x["user"]: x["similarity"] for x in C.similar_to_target(r, r.where("user = 1").select("item", "rating")).collect()}
+    assert all(close(got[u], v) for u, v in {1: 1.0, 2: 24 / 25, 3: 25 / 65, 4: 1.0}.items())
 
 
 def test_raw_export_totals(spark):
@@ -175,7 +177,8 @@ def test_raw_export_totals(spark):
         f[amount_at] = "1.5"
         return ",".join(f)
     rev = spark.createDataFrame([(line(30, 10),), (line(31, 11),), (line(29, 9),), (line(30, 10) + ",,,",),
-                                 (line(30, 10).replace("1.5", "-"),)], "line string")
+                                 *((line(30, 10).replace("1.5", x),) for x in ("-", "1.5d", "0x1p3", "Infinity", "NaN", "1\n"))],
+                                "line string")
     got = T.revenue_by_user(rev).collect()
     assert len(got) == 1 and got[0]["uid"] == 77 and close(got[0]["revenue"], 4.5)
 
@@ -236,3 +239,24 @@ def test_salted_join_equals_plain_join(spark):
     got = sorted(tuple(r) for r in salted_join(left, right, "k", salts=8, min_share=0.1, min_rows=10).collect())
     want = sorted(tuple(r) for r in left.join(right, "k").collect())
     assert got == want and len(got) == 601
+
+
+def test_all_vector_pairs_across_blocks(spark):
+    vectors = {i: [float(i % 7 - 3), float(i % 5), 1.0] for i in range(90)}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id bigint, embedding array<double>")
+    got = {(r.vec_a, r.vec_b): r for r in all_vector_pairs(df, block_rows=8).collect()}
+    assert set(got) == {(a, b) for a in vectors for b in vectors if a < b}
+    for (a, b), r in got.items():
+        dot, na, nb = (sum(x * y for x, y in zip(vectors[i], vectors[j])) for i, j in ((a, b), (a, a), (b, b)))
+        assert close(r.dot, dot) and close(r.norm_a, na ** 0.5) and close(r.norm_b, nb ** 0.5) and close(r.cosine, dot / (na * nb) ** 0.5)
+
+
+def test_delimited_text_drops_or_reports_bad_lines(spark, tmp_path):
+    schema = types.StructType([types.StructField("a", types.LongType()), types.StructField("b", types.LongType())])
+    (tmp_path / "20260101_x").write_text("1\t2\nx\t2\n1\n1\t2\t3\n4\t5\n")
+    rows = [(r.a, r.b) for r in read_delimited(spark, str(tmp_path), schema).collect()]
+    assert sorted(rows) == [(1, 2), (4, 5)]
+    daily = read_daily_files(spark, str(tmp_path), schema).collect()
+    assert sorted((r.a, r.b, str(r.file_day)) for r in daily) == [(1, 2, "2026-01-01"), (4, 5, "2026-01-01")]
+    with pytest.raises(Exception, match="unparsable line"):
+        read_delimited(spark, str(tmp_path), schema, strict=True).collect()
