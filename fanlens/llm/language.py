@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.llm.text import chunks
@@ -72,13 +72,15 @@ class Filter:
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", sample: int = SAMPLE) -> Filter:
-    """Learn each language's frequent n-grams from at most ``sample`` of its rows, those whose hashed
-    ids are smallest. Rows without text or language are left out. The languages are ordered by their
+    """Learn each language's frequent n-grams from about ``sample`` of its rows: all, or those whose
+    hashed ids fall below a bound that the language's number of rows sets. Rows without text or language are left out. The languages are ordered by their
     number of rows, and the first one wins a tie."""
-    rows = docs.select(F.xxhash64(id_col).alias("k"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
+    place = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / (1 << 30)  # from 0 to 1, evenly
+    rows = docs.select(place.alias("place"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         "text is not null and lang is not null")
     sizes = rows.groupBy("lang").count()
-    first = rows.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("k", "text"))).where(F.col("place") <= sample)
+    # One row per language, as in the filter itself; texts that aren't sampled never leave their task.
+    first = rows.join(F.broadcast(sizes), "lang").where(F.col("place") * F.col("count") < sample)
 
     def frequent(group: pa.Table) -> pa.Table:
         """N-grams that at least LEAST_SHARE of the sampled texts have."""
