@@ -159,3 +159,9 @@ def test_days_do_not_depend_on_session_time_zone(spark, sf001, tmp_path):
                     duck(sf001, reference_sql("inquiry_file_days")), None)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_incremental_state_is_kept_per_starting_day(spark, sf001, out_dir):
+    rfm_jobs.incremental_rfm_merge(spark, sf001, since="20251101", out_dir=out_dir)
+    later = rfm_jobs.incremental_rfm_merge(spark, sf001, since="20260115", out_dir=out_dir).count()
+    assert later == rfm_jobs.incremental_rfm_merge(spark, sf001, since="20260115", out_dir=f"{out_dir}-fresh").count()
