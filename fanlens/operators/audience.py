@@ -5,7 +5,7 @@ share of rows) but not on the follower, so every join between edges and tags is
 follower and aggregation by account relies on partial (map-side) aggregation. Tag rows are
 hash-partitioned by user once; de-duplication, explosion and the join on the follower reuse
 that partitioning. Similarities are computed by a join on tag (only pairs that share a tag
-produce rows); adaptive skew-join splitting handles a tag shared by very many accounts."""
+produce rows), in which a tag shared by very many accounts is split by the pairs it gives."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanlens.functions.tags import tag_entries
-from fanlens.operators.skew import salted_join
+from fanlens.operators.skew import pair_join
 from fanlens.operators.stats import sorted_index
 
 
@@ -84,10 +84,10 @@ def profile_norms(profile: DataFrame) -> DataFrame:
 def positive_similarities(adv: DataFrame, inf: DataFrame) -> DataFrame:
     """``advertiser, influencer, similarity`` for pairs sharing at least one tag: cosine of the
     follower-count vectors, norms over each account's kept tags. Computed by a join on tag in
-    which a tag held by very many advertisers is split across tasks."""
+    which a tag that gives very many pairs is split across tasks."""
     a = adv.select(F.col("account").alias("advertiser"), "tag", F.col("fans").alias("fa"))
     i = inf.select(F.col("account").alias("influencer"), "tag", F.col("fans").alias("fi"))
-    dots = (salted_join(a, i, "tag").groupBy("advertiser", "influencer")
+    dots = (pair_join(a, i, "tag").groupBy("advertiser", "influencer")
             .agg(F.sum(F.col("fa").cast("double") * F.col("fi")).alias("dot")))
     na = profile_norms(adv).select(F.col("account").alias("advertiser"), F.col("norm").alias("na"))
     ni = profile_norms(inf).select(F.col("account").alias("influencer"), F.col("norm").alias("ni"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fanlens.functions.columns import compact_day, file_day, local_date_of_epoch, payer, valid_yyyymmdd
 from fanlens.operators.stats import minmax_scale, piecewise_scale
+from fanlens.session import written
 from fanlens.sources.tables import read_partitions
 
 ORDER_LINE_COLUMNS = ["order_id", "uid", "exposures", "ts"]
@@ -82,9 +83,9 @@ def log_features(rfm_df: DataFrame, min_m: float = 1.0) -> DataFrame:
 
 
 def feature_table(orders: DataFrame, as_of, min_m: float = 1.0) -> DataFrame:
-    """R3 -> R4 -> R5: ``uid, r, f, m, log_f, log_m, r_scaled`` with r scaled to 0-5 over the
-    kept users."""
-    feats = log_features(rfm(orders, as_of), min_m)
+    """``uid, r, f, m, log_f, log_m, r_scaled`` with r scaled to 0-5 over the
+    kept users. The users are written once, so their orders are not read again for the bounds."""
+    feats = written(log_features(rfm(orders, as_of), min_m), "rfm")
     return minmax_scale(feats, "r", 5.0, out="r_scaled").select(
         "uid", "r", "f", "m", "log_f", "log_m", "r_scaled")
 
@@ -92,7 +93,7 @@ def feature_table(orders: DataFrame, as_of, min_m: float = 1.0) -> DataFrame:
 def piecewise_features(orders: DataFrame, as_of, f_knee: float = 10.0,
                        m_knee: float = 1761363432.594561) -> DataFrame:
     """RFM with min-max recency and two-piece scaling of frequency and money."""
-    base = rfm(orders, as_of)
+    base = written(rfm(orders, as_of), "rfm")
     out = minmax_scale(base, "r", 5.0, out="r_scaled")
     out = piecewise_scale(out, "f", f_knee, out="f_scaled")
     out = piecewise_scale(out, "m", m_knee, out="m_scaled")

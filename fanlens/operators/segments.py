@@ -142,18 +142,12 @@ def fit_kmeans(points: DataFrame, k: int = 8, max_iter: int = 500, seed: int = 1
                   predictionCol="cluster").fit(points)
 
 
-# A saved model is complete when its metadata and its data are committed (the data folder
-# layout differs between model types).
-MODEL_MARKERS = ("metadata/_SUCCESS", "data/_SUCCESS|data/data/_SUCCESS")
-
-
 def save_model(model, archive_path: str | None, current_path: str) -> str:
-    """Save an archive copy (a second save on the same day goes to ``<archive_path>-2``, ...)
-    and a new working copy; the newest committed working copy is the one loaded. Nothing is
-    overwritten or deleted. Returns the working copy's folder."""
+    """Save an archive copy (a second save on the same day goes to ``<archive_path>-2``, ...) and replace
+    the working copy. Returns the working copy's folder."""
     from pyspark.sql import SparkSession
 
-    from fanlens.sources.versioned import new_version_path, path_exists
+    from fanlens.sources.versioned import path_exists, replace_folder
 
     spark = SparkSession.getActiveSession()
     if archive_path:
@@ -162,25 +156,13 @@ def save_model(model, archive_path: str | None, current_path: str) -> str:
             n += 1
             saved = f"{archive_path}-{n}"
         model.write().save(saved)
-    target = new_version_path(spark, current_path)
-    model.write().save(target)
-    return target
-
-
-def working_copy(spark, current_path: str) -> str | None:
-    """Folder of the newest complete working copy under ``current_path`` (None if none)."""
-    from fanlens.sources.versioned import latest_path
-    return latest_path(spark, current_path, marker=MODEL_MARKERS)
+    return replace_folder(spark, current_path, model.write().save)
 
 
 def load_model(path: str):
-    """Load a saved bisecting or plain k-means model: a model folder, or a working-copy folder
-    holding versions (the newest complete one is loaded)."""
+    """Load a saved bisecting or plain k-means model."""
     from pyspark.ml.clustering import BisectingKMeansModel, KMeansModel
-    from pyspark.sql import SparkSession
 
-    newest = working_copy(SparkSession.getActiveSession(), path)
-    path = newest or path
     try:
         return BisectingKMeansModel.load(path)
     except Exception:

@@ -85,22 +85,20 @@ def order_statistics_many(df: DataFrame, spec: dict[str, dict[str, object]],
     ranged = (counts.repartitionByRange(parts, "_c", "_v")
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
-    totals = sorted((r["_c"], r["_pid"], r["t"]) for r in
-                    ranged.groupBy("_c", "_pid").agg(F.sum("count").alias("t")).collect())
-    offsets, n = {}, {i: 0 for i in range(len(cols))}
-    for c, pid, t in totals:
-        offsets[(c, pid)] = n[c]
-        n[c] += t
+    totals = ranged.groupBy("_c", "_pid").agg(F.sum("count").alias("_t"))
+    n = {r["_c"]: r["n"] for r in totals.groupBy("_c").agg(F.sum("_t").alias("n")).collect()}
+    n = {i: n.get(i, 0) for i in range(len(cols))}
     ks = {i: {name: (k(n[i]) if callable(k) else k) for name, k in spec[c].items()} for i, c in enumerate(cols)}
     result = {c: {name: None for name in spec[c]} for c in cols}
     result["_n"] = {c: n[i] for i, c in enumerate(cols)}
-    if not offsets:
+    if not any(n.values()):
         return result
-    width = parts + 1
-    off = F.create_map(*[x for (c, pid), o in offsets.items() for x in (F.lit(c * width + pid), F.lit(o))])
+    # One row per range and column: the values in all ranges before it.
+    before = Window.partitionBy("_c").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_c", "_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_before"))
     w = Window.partitionBy("_pid", "_c").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = (ranged.withColumn("_end", F.sum("count").over(w)
-                             + F.element_at(off, F.col("_c") * width + F.col("_pid")))
+    cum = (ranged.withColumn("_end", F.sum("count").over(w)).join(F.broadcast(offsets), ["_c", "_pid"])
+           .withColumn("_end", F.col("_end") + F.col("_before"))
            .withColumn("_start", F.col("_end") - F.col("count")))
     aggs = [F.max(F.when((F.col("_c") == i) & (F.col("_start") <= k) & (F.lit(k) < F.col("_end")),
                          F.col("_v"))).alias(f"{i}__{name}")
@@ -124,13 +122,10 @@ def sorted_index(df: DataFrame, column: str, out: str = "index", partitions: int
               .repartitionByRange(parts, column)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
-    sizes = sorted((r["_pid"], r["c"]) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("c")).collect())
-    offsets, n = [], 0
-    for pid, c in sizes:
-        offsets += [F.lit(pid), F.lit(n)]
-        n += c
-    if not sizes:
-        return ranged.select(column, F.lit(0).cast("bigint").alias(out)).limit(0)
-    w = Window.partitionBy("_pid").orderBy(column)
-    idx = F.row_number().over(w) - 1 + F.element_at(F.create_map(*offsets), F.col("_pid"))
-    return ranged.select(column, idx.cast("bigint").alias(out))
+    # One row per range: the values in all ranges before it.
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_t"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_pid").orderBy(column)) - 1
+    return (ranged.withColumn("_within", within).join(F.broadcast(offsets), "_pid")
+            .select(column, (F.col("_within") + F.col("_before")).cast("bigint").alias(out)))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanlens.operators import audience as A
-from fanlens.session import job_dir, save_table
+from fanlens.session import job_dir, save_table, written
 from fanlens.sources.tables import id_list, read_table
 from fanlens.sources.text import write_delimited
+from fanlens.sources.versioned import replace_folder
 
 FOLLOW_SNAPSHOT = "20260131"
 TAG_SNAPSHOT = "working"
@@ -101,12 +102,11 @@ def _matching_inputs(spark, data_dir, run_job, out_dir=None):
     list members without a profile are dropped. A profile depends only on its own account's
     followers, so edges are cut to the two lists before the follower join (most followed
     accounts are on neither list)."""
-    from fanlens.session import run_dir
     advertisers, kols = _lists(spark, data_dir)
     listed = advertisers.unionByName(kols).distinct().withColumnRenamed("uid", "atten_uid")
     edges = _edges(spark, data_dir).join(listed, "atten_uid", "left_semi")
     prof = A.top_audience_tags(A.audience_profile(edges, _entries(spark, data_dir)))
-    prof = save_table(prof.select("account", "tag", "fans"), f"{run_dir(spark, run_job)}/profiles")
+    prof = written(prof.select("account", "tag", "fans"), run_job)
     with_profile = prof.select(F.col("account").alias("uid")).distinct()
     advertisers = advertisers.join(with_profile, "uid", "left_semi")
     kols = kols.join(with_profile, "uid", "left_semi")
@@ -135,8 +135,7 @@ def top_influencer_matches(spark: SparkSession, data_dir: str, k: int = 50,
                                  F.concat_ws(",", F.transform("l", lambda x: F.concat_ws(
                                      ":", x["influencer"].cast("string"), x["similarity"].cast("string")))))
                      .alias("value")))
-    from fanlens.sources.versioned import new_version_path
-    lines.write.mode("errorifexists").text(new_version_path(spark, f"{root}/lines"))
+    replace_folder(spark, f"{root}/lines", lines.write.text)
     return top
 
 

@@ -13,7 +13,7 @@ from fanlens.operators.stats import feature_summary
 from fanlens.session import job_dir, save_table
 from fanlens.sources.tables import read_table
 from fanlens.sources.text import write_delimited
-from fanlens.sources.versioned import read_latest, write_version
+from fanlens.sources.versioned import committed, read_latest, write_version
 
 SINCE = "20251101"
 AS_OF = "2026-02-01"
@@ -30,7 +30,8 @@ def report_orders(spark: SparkSession, data_dir: str, since: str | None = SINCE,
 
 def monthly_features(spark: SparkSession, data_dir: str, since: str = SINCE, as_of: str = AS_OF,
                      until: str | None = None) -> DataFrame:
-    """The monthly feature table as a lazy plan (no write)."""
+    """The monthly feature table. Users are aggregated and written once; scaling, cut-offs, labels and
+    models read those rows."""
     return R.feature_table(report_orders(spark, data_dir, since, until), as_of)
 
 
@@ -95,22 +96,15 @@ def rfm_feature_profile(spark: SparkSession, data_dir: str, since: str = SINCE,
     return feature_summary(monthly_features(spark, data_dir, since, as_of), PROFILE_COLUMNS)
 
 
-def _features_table(spark, data_dir, since, as_of, until=None, tag="monthly"):
-    # A written copy: thresholds, labels and models all read the same rows.
-    from fanlens.session import run_dir
-    return save_table(monthly_features(spark, data_dir, since, as_of, until),
-                      f"{run_dir(spark, tag)}/features")
-
-
 def segment_thresholds(spark: SparkSession, data_dir: str, since: str = SINCE,
                        as_of: str = AS_OF) -> DataFrame:
     """Daily cut-offs: means and exact order statistics of the feature table (one row)."""
-    feats = _features_table(spark, data_dir, since, as_of)
+    feats = monthly_features(spark, data_dir, since, as_of)
     return S.thresholds_frame(spark, S.thresholds(feats))
 
 
 def rule_labels_for(spark, data_dir, since=SINCE, as_of=AS_OF, until=None) -> DataFrame:
-    feats = _features_table(spark, data_dir, since, as_of, until)
+    feats = monthly_features(spark, data_dir, since, as_of, until)
     return S.rule_labels(feats, S.thresholds(feats))
 
 
@@ -186,8 +180,6 @@ def incremental_rfm_merge(spark: SparkSession, data_dir: str, since: str = SINCE
     and a partition is never counted twice. ``partitions_per_merge`` bounds the partitions folded
     per version (all pending ones by default; the aggregate is the same either way) and
     ``max_merges`` the versions written by one run (a later run continues)."""
-    from fanlens.sources.versioned import committed, committed_versions
-
     # State that starts on another day is another state.
     root = f"{job_dir(spark, 'incremental_rfm_merge', out_dir, data_dir)}/since-{since}"
     state_root, log_root = f"{root}/state", f"{root}/merged"
@@ -197,12 +189,12 @@ def incremental_rfm_merge(spark: SparkSession, data_dir: str, since: str = SINCE
                      .union(fans.where(F.col("dt") >= since).select("dt")).distinct().collect())
     merges = 0
     while True:
-        done = sorted(set(committed_versions(spark, state_root)) & set(committed_versions(spark, log_root)))
+        done = sorted(set(states := committed(spark, state_root)) & set(logs := committed(spark, log_root)))
         version = done[-1] if done else None
         state = merged = None
         if version is not None:
-            state = spark.read.parquet(committed(spark, state_root)[version])
-            merged = {r["dt"] for r in spark.read.parquet(committed(spark, log_root)[version]).collect()}
+            state = spark.read.parquet(states[version])
+            merged = {r["dt"] for r in spark.read.parquet(logs[version]).collect()}
         pending = [d for d in all_dts if d not in (merged or set())]
         if not pending or (max_merges is not None and merges >= max_merges):
             return state if state is not None else spark.createDataFrame(

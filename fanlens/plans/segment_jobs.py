@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from fanlens.operators import segments as S
 from fanlens.operators.stats import feature_summary
-from fanlens.plans.rfm_jobs import AS_OF, NEW_USER_SINCE, SINCE, _features_table, day_labels, \
-    merge_labels, report_orders
+from fanlens.plans.rfm_jobs import AS_OF, NEW_USER_SINCE, SINCE, day_labels, merge_labels, \
+    monthly_features, report_orders
 from fanlens.session import ensure_checkpoint_dir, job_dir, save_table
 from fanlens.sources.tables import read_table
 from fanlens.sources.text import read_libsvm, write_delimited, write_libsvm
-from fanlens.sources.versioned import read_latest, write_text_file, write_version
+from fanlens.sources.versioned import path_exists, read_latest, write_text_file, write_version
 
 SEED = 17
 
@@ -44,7 +44,7 @@ def train_segment_model(spark: SparkSession, data_dir: str, k: int = 8, max_iter
     copy and replaces the working copy; reports size, centre and total cost per cluster as
     assigned by the saved model, and prints sizes by cluster id descending."""
     root = model_dir(spark, out_dir, data_dir)
-    points = _points(_features_table(spark, data_dir, since, as_of))
+    points = _points(monthly_features(spark, data_dir, since, as_of))
     model = S.fit_bisecting(points, k, max_iter, seed)
     S.save_model(model, f"{root}/archive/{_today(run_day)}", f"{root}/current")
     saved = S.load_model(f"{root}/current")
@@ -54,11 +54,11 @@ def train_segment_model(spark: SparkSession, data_dir: str, k: int = 8, max_iter
     return report
 
 
-def working_model(spark: SparkSession, data_dir: str, out_dir: str | None = None):
-    """Load the working model, training it first when none has been saved."""
+def working_model(spark: SparkSession, data_dir: str, since: str, as_of: str, out_dir: str | None = None):
+    """Load the working model. When none has been saved, train it first on the caller's days."""
     root = model_dir(spark, out_dir, data_dir)
-    if S.working_copy(spark, f"{root}/current") is None:
-        train_segment_model(spark, data_dir, out_dir=out_dir)
+    if not path_exists(spark, f"{root}/current"):
+        train_segment_model(spark, data_dir, since=since, as_of=as_of, out_dir=out_dir)
     return S.load_model(f"{root}/current")
 
 
@@ -67,8 +67,8 @@ def daily_segment_labels(spark: SparkSession, data_dir: str, since: str = SINCE,
                          out_dir: str | None = None) -> DataFrame:
     """Daily job: every buyer takes the segment of its cluster centre (named against today's
     cut-offs) and a value score; writes space-separated lines to a dated folder."""
-    feats = _features_table(spark, data_dir, since, as_of)
-    model = working_model(spark, data_dir, model_out_dir)
+    feats = monthly_features(spark, data_dir, since, as_of)
+    model = working_model(spark, data_dir, since, as_of, model_out_dir)
     t = S.thresholds(feats)
     for row in feature_summary(feats, ["r", "f", "m", "log_f", "log_m", "r_scaled"]).collect():
         print(row.asDict())
@@ -83,7 +83,7 @@ def train_and_label_segments(spark: SparkSession, data_dir: str, k: int = 8, max
                              out_dir: str | None = None) -> DataFrame:
     """Earlier combined job: fit the bisecting model in this run and label users with the
     earlier score weights (1, 2, 1); written to a folder."""
-    feats = _features_table(spark, data_dir, since, as_of)
+    feats = monthly_features(spark, data_dir, since, as_of)
     model = S.fit_bisecting(_points(feats), k, max_iter, seed)
     labels = S.label_with_model(model, feats, S.thresholds(feats), (1.0, 2.0, 1.0)).select(
         "uid", "cluster", "center_r", "center_f", "center_m", "segment", "lifecycle", "score")
@@ -93,7 +93,7 @@ def train_and_label_segments(spark: SparkSession, data_dir: str, k: int = 8, max
 def kmeans_segment_report(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 500,
                           seed: int = SEED, since: str = SINCE, as_of: str = AS_OF) -> DataFrame:
     """Plain k-means: size, centre, training-rule flags and total cost per cluster."""
-    feats = _features_table(spark, data_dir, since, as_of)
+    feats = monthly_features(spark, data_dir, since, as_of)
     points = _points(feats)
     model = S.fit_kmeans(points, k, max_iter, seed)
     t = S.thresholds(feats)
@@ -109,7 +109,7 @@ def kmeans_segment_report(spark: SparkSession, data_dir: str, k: int = 8, max_it
 def segment_k_sweep(spark: SparkSession, data_dir: str, kmeans_ks=range(3, 9), bisecting_ks=range(3, 11),
                     max_iter: int = 20, seed: int = SEED, since: str = SINCE, as_of: str = AS_OF) -> DataFrame:
     """Elbow curve: non-empty clusters and total cost for each k and both algorithms."""
-    points = _points(_features_table(spark, data_dir, since, as_of))
+    points = _points(monthly_features(spark, data_dir, since, as_of))
     rows = []
     for algorithm, ks, fit in (("kmeans", kmeans_ks, S.fit_kmeans), ("bisecting", bisecting_ks, S.fit_bisecting)):
         for k in ks:
@@ -129,7 +129,7 @@ def bisecting_segment_audit(spark: SparkSession, data_dir: str, n: int = 200, k:
                             as_of: str = AS_OF) -> DataFrame:
     """The raw orders of the ``n`` smallest-id buyers beside their fitted cluster and segment,
     sorted by cluster, user and day."""
-    feats = _features_table(spark, data_dir, since, as_of)
+    feats = monthly_features(spark, data_dir, since, as_of)
     model = S.fit_bisecting(_points(feats), k, max_iter, seed)
     labels = S.label_with_model(model, _smallest_users(feats, n), S.thresholds(feats), (1.0, 2.0, 1.0))
     orders = report_orders(spark, data_dir, since)
@@ -142,8 +142,8 @@ def segment_label_audit(spark: SparkSession, data_dir: str, n: int = 10, since:
                         as_of: str = AS_OF, model_out_dir: str | None = None) -> DataFrame:
     """Label the ``n`` smallest-id buyers with the saved model and list each one's orders from
     both reports (any partition), keeping users without orders."""
-    feats = _features_table(spark, data_dir, since, as_of)
-    model = working_model(spark, data_dir, model_out_dir)
+    feats = monthly_features(spark, data_dir, since, as_of)
+    model = working_model(spark, data_dir, since, as_of, model_out_dir)
     sample = S.assign_clusters(model, _smallest_users(feats, n)).select("uid", "cluster")
     orders = report_orders(spark, data_dir, None).join(sample.select("uid"), "uid", "left_semi")
     lists = orders.groupBy("uid").agg(F.array_sort(F.collect_list(F.struct("order_date", "amount"))).alias("orders"))
@@ -154,16 +154,16 @@ def segment_label_audit(spark: SparkSession, data_dir: str, n: int = 10, since:
 def cluster_sample_export(spark: SparkSession, data_dir: str, n: int = 100, since: str = SINCE,
                           as_of: str = AS_OF, model_out_dir: str | None = None) -> DataFrame:
     """The ``n`` smallest-id buyers as 3-D points with cluster and a colour per cluster."""
-    feats = _features_table(spark, data_dir, since, as_of)
-    model = working_model(spark, data_dir, model_out_dir)
+    feats = monthly_features(spark, data_dir, since, as_of)
+    model = working_model(spark, data_dir, since, as_of, model_out_dir)
     assigned = S.assign_clusters(model, _smallest_users(feats, n))
     return assigned.select("uid", F.col("r_scaled").alias("x"), F.col("log_f").alias("y"),
                            F.col("log_m").alias("z"), "cluster", S.color_of(F.col("cluster")).alias("color"))
 
 
 def _labelled_points(spark, data_dir, since, as_of, model_out_dir, out_dir):
-    feats = _features_table(spark, data_dir, since, as_of)
-    model = working_model(spark, data_dir, model_out_dir)
+    feats = monthly_features(spark, data_dir, since, as_of)
+    model = working_model(spark, data_dir, since, as_of, model_out_dir)
     assigned = S.assign_clusters(model, _points(feats))
     path = f"{job_dir(spark, 'cluster_libsvm_export', out_dir, data_dir)}/points"
     return write_libsvm(assigned.select(F.col("cluster").cast("double").alias("label"), "features"), path)

@@ -85,7 +85,7 @@ def source_key(data_dir: str) -> str:
 
 # Version of the on-disk layout of job folders; a new layout starts from empty folders instead
 # of reading tables written in an older format.
-LAYOUT = "layout2"
+LAYOUT = "layout3"
 
 
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, data_dir: str | None = None) -> str:
@@ -103,21 +103,20 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/fanlens/_runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new version of the Parquet table at ``path`` and return it read back.
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder and read back, for plans that read it several times. A lost
+    executor costs tasks of the write or of the read, not the whole lineage."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-    Reading back cuts the lineage, so exports and the caller reuse the written rows instead of
-    recomputing the plan, and a lost executor only costs the tasks of the write. Earlier
-    versions are kept (nothing is deleted); readers of ``path`` take the newest."""
-    from fanlens.sources.versioned import new_version_path
 
-    spark = df.sparkSession
-    target = new_version_path(spark, path)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return spark.read.parquet(target)
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the Parquet table at ``path`` and return it read back. A table already there is moved
+    aside (see :func:`fanlens.sources.versioned.replace_folder`)."""
+    from fanlens.sources.versioned import replace_folder
+
+    return df.sparkSession.read.parquet(replace_folder(df.sparkSession, path, df.write.parquet))
 
 
 def local_path(path: str) -> str:

@@ -1,14 +1,17 @@
-"""Versioned folders: every write goes to a new folder and nothing is ever deleted.
+"""Written folders: outputs that replace each other, and tables rebuilt from themselves.
 
-A table at ``root`` is a set of folders ``v=<version>-<attempt>``. A write picks the next version
-(or a given one) and a fresh attempt id, and counts once Spark's commit marker (``_SUCCESS``)
-is present; readers take the newest committed attempt of the newest version. So a table can be
-rebuilt from its own previous version, a replaced table keeps its history, and a write that
-died half-way is simply ignored and redone under a new attempt."""
+An output (:func:`replace_folder`) is an ordinary folder that any reader can open. It is written
+elsewhere and then takes its place; what was there before is moved to ``_replaced`` beside it, so
+nothing is deleted and a write that fails leaves the old output alone.
+
+A table rebuilt from its own content (current labels, merged order state, streaming results) is a
+set of folders ``version-<number>-<attempt>``. A folder counts once Spark's commit marker is in it;
+readers take the newest. A write that died half-way is ignored and redone under a new attempt."""
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,66 +38,66 @@ def _attempt() -> str:
     return f"{time.time_ns():020d}"
 
 
-def committed(spark: SparkSession, root: str, prefix: str = "v=",
-              marker: tuple[str, ...] = ("_SUCCESS",)) -> dict[int, str]:
-    """Newest committed attempt folder per version number under ``root``."""
-    best: dict[int, str] = {}
-    for name in list_children(spark, root):
-        if not name.startswith(prefix):
-            continue
-        num, _, att = name[len(prefix):].partition("-")
-        if not num.isdigit():
-            continue
-        # Each marker may list alternatives separated by "|"; all markers must be present.
-        if all(any(path_exists(spark, f"{root}/{name}/{alt}") for alt in m.split("|")) for m in marker):
-            v = int(num)
-            if v not in best or name > best[v]:
-                best[v] = name
-    return {v: f"{root}/{n}" for v, n in best.items()}
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder, then put it at ``path``. Returns ``path``."""
+    path = path.rstrip("/")
+    parent, name = path.rsplit("/", 1)
+    staged = f"{parent}/_staged/{name}-{_attempt()}"
+    write(staged)
+    if path_exists(spark, path):
+        _move(spark, path, f"{parent}/_replaced/{name}-{_attempt()}")
+    _move(spark, staged, path)
+    return path
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(committed(spark, root))
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, to = _fs(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(_fs(spark, source)[1], to):
+        raise OSError(f"cannot move {source} to {target}")
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
+def committed(spark: SparkSession, root: str, after: int = -1) -> dict[int, str]:
+    """Newest committed attempt folder of every version above ``after``."""
+    found: dict[int, str] = {}
+    for version, name in _versions(spark, root):
+        if version > after and version not in found and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            found[version] = f"{root}/{name}"
+    return found
 
 
-def latest_path(spark: SparkSession, root: str, marker: tuple[str, ...] = ("_SUCCESS",)) -> str | None:
-    found = committed(spark, root, marker=marker)
-    return found[max(found)] if found else None
+def newest(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
+    """Number and folder of the newest committed version (below ``before``). Looks into the newest folders
+    only, however many there are."""
+    for version, name in _versions(spark, root):
+        if (before is None or version < before) and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            return version, f"{root}/{name}"
+    return None
 
 
-def version_path(spark: SparkSession, root: str, version: int) -> str | None:
-    return committed(spark, root).get(version)
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Versions and folder names, newest attempt of the newest version first."""
+    names = sorted((n for n in list_children(spark, root) if n.startswith("version-")), reverse=True)
+    return [(int(n.split("-")[1]), n) for n in names]
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    p = latest_path(spark, root)
-    return None if p is None else spark.read.parquet(p)
-
-
-def new_version_path(spark: SparkSession, root: str, version: int | None = None) -> str:
-    """A fresh folder for the next version of ``root`` (or for the given version)."""
-    root = root.rstrip("/")
-    if version is None:
-        last = latest_version(spark, root)
-        version = 0 if last is None else last + 1
-    return f"{root}/v={version:08d}-{_attempt()}"
+    found = newest(spark, root)
+    return spark.read.parquet(found[1]) if found else None
 
 
 def write_version(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
-    """Write ``df`` as a new version of ``root`` and return it read back."""
-    target = new_version_path(df.sparkSession, root, version)
-    df.write.mode("errorifexists").parquet(target)
-    return df.sparkSession.read.parquet(target)
+    """Write ``df`` as the next version of ``root`` (or a new attempt at the given one) and return it read
+    back."""
+    spark = df.sparkSession
+    if version is None:
+        last = newest(spark, root)
+        version = last[0] + 1 if last else 0
+    target = f"{root.rstrip('/')}/version-{version:08d}-{_attempt()}"
+    df.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def write_text_file(spark: SparkSession, path: str, lines: list[str]) -> str:
-    """Write a handful of driver-side lines (a report, a model description) as a new version
-    of a one-file text folder; returns the folder written."""
-    target = new_version_path(spark, path)
-    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(target)
-    return target
+    """Write a handful of lines (a report, a model description) as a one-file text folder."""
+    return replace_folder(spark, path, spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text)

@@ -1,47 +1,36 @@
-"""Batch-id keyed state tables for ``foreachBatch`` merges.
+"""Result tables that micro-batches add to.
 
-State versions are ``v=<batch id>-<attempt>`` folders and appended rows are
-``b=<batch id>-<attempt>`` folders (see :mod:`fanlens.sources.versioned`). A replayed batch
-writes a new attempt under the same batch id; readers take the newest committed attempt per
-batch id, so the earlier partial or complete attempt is ignored, never added twice, and never
-deleted."""
+A batch writes only its own rows, under its batch id. Rows of all batches are folded into the result
+when it is read, by a rule that gives the same whichever rows were folded before (sums, extremes).
+Every ``FOLD_EVERY`` batches the folded table is written too, so a reader opens one table and a few
+batches. A replayed batch writes a new attempt, which readers take instead of the earlier one (see
+:mod:`fanlens.sources.versioned`)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from fanlens.sources.versioned import committed, new_version_path
-
-
-def version_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest committed state written by a batch before ``batch_id``."""
-    older = {v: p for v, p in committed(spark, root).items() if v < batch_id}
-    return spark.read.parquet(older[max(older)]) if older else None
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
 
-def write_batch_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write the state as of ``batch_id`` (a new attempt if the batch is replayed)."""
-    df.write.mode("errorifexists").parquet(new_version_path(df.sparkSession, root, batch_id))
+from fanlens.sources.versioned import committed, newest, write_version
 
+Fold = Callable[[DataFrame], DataFrame]
 
-def latest(spark: SparkSession, root: str) -> DataFrame | None:
-    found = committed(spark, root)
-    return spark.read.parquet(found[max(found)]) if found else None
+FOLD_EVERY = 100
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Append the rows of one batch (a new attempt if the batch is replayed); returns them read
-    back."""
-    target = new_version_path(df.sparkSession, root, batch_id).replace("/v=", "/b=")
-    df.write.mode("errorifexists").parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+def add_batch(rows: DataFrame, root: str, batch_id: int, fold: Fold, fold_every: int = FOLD_EVERY) -> None:
+    """Write the rows of one batch, and now and then all rows so far, folded."""
+    schema = write_version(rows, f"{root}/batches", batch_id).schema
+    if batch_id % fold_every == fold_every - 1:
+        folded = read_folded(rows.sparkSession, root, schema, fold, before=batch_id + 1)
+        write_version(folded, f"{root}/folded", batch_id)
 
 
-def appended_before(spark: SparkSession, root: str, batch_id: int | None, schema: str) -> DataFrame:
-    """Rows appended by committed batches before ``batch_id`` (all batches when None), one
-    attempt per batch."""
-    parts = [p for b, p in committed(spark, root, prefix="b=").items() if batch_id is None or b < batch_id]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*parts)
+def read_folded(spark: SparkSession, root: str, schema, fold: Fold, before: int | None = None) -> DataFrame:
+    """The result of all batches (below ``before``)."""
+    # A batch that is folding starts from the folded table before its own.
+    last, folder = newest(spark, f"{root}/folded", None if before is None else before - 1) or (-1, None)
+    batches = committed(spark, f"{root}/batches", after=last)
+    paths = [p for b, p in batches.items() if before is None or b < before] + ([folder] if folder else [])
+    return fold(spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema))

@@ -231,14 +231,20 @@ def test_unified_orders_drop_invalid_rows(spark):
     assert got == [(2, -10.0, dt.date(2025, 12, 2)), (8, 3.0, dt.date(2025, 12, 7)), (9, 9.0, dt.date(2025, 12, 1))]
 
 
-def test_salted_join_equals_plain_join(spark):
-    from fanlens.operators.skew import salted_join
-    # One hot key with most of the rows, plus cold keys and a NULL key.
+def test_pair_join_spreads_a_key_with_many_pairs(spark):
+    from fanlens.operators.skew import pair_grid, pair_join
+    # Key 1 has 60,000 pairs from few rows, key 5 many rows on one side only; cold keys and a NULL key.
     left = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 1), (3, 2), (None, 3)], "k bigint, a bigint")
-    right = spark.createDataFrame([(1, 10), (1, 11), (2, 12), (4, 13), (None, 14)], "k bigint, b bigint")
-    got = sorted(tuple(r) for r in salted_join(left, right, "k", salts=8, min_share=0.1, min_rows=10).collect())
-    want = sorted(tuple(r) for r in left.join(right, "k").collect())
-    assert got == want and len(got) == 601
+    right = spark.createDataFrame([(1, i) for i in range(200)] + [(5, i) for i in range(3000)] + [(2, 12), (None, 14)],
+                                  "k bigint, b bigint")
+    grid = {r["k"]: (r["_rows"], r["_cols"]) for r in pair_grid(left, right, "k", 1000).collect()}
+    assert set(grid) == {1, 5} and grid[1][0] * grid[1][1] >= 60
+    got = pair_join(left, right, "k", 1000)
+    want = left.join(right, "k")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    tasks = got.where("k = 1").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and max(r["count"] for r in tasks) < 30_000
+    assert sorted(map(tuple, pair_join(left, right, "k").collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_all_vector_pairs_across_blocks(spark):
