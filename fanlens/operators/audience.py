@@ -9,12 +9,15 @@ produce rows), in which a tag shared by very many accounts is split by the pairs
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanlens.functions.tags import tag_entries
 from fanlens.operators.skew import pair_join
 from fanlens.operators.stats import sorted_index
+from fanlens.session import written
 
 
 def snapshot_tags(user_tags: DataFrame, dt: str = "working") -> DataFrame:
@@ -193,10 +196,12 @@ def follower_counts(follows: DataFrame, dt: str = "20260131") -> DataFrame:
 
 
 def approx_follower_counts(follows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``dt, account, followers``: HyperLogLog++ estimate of distinct followers (relative
-    standard error ``rsd``), per snapshot, in one pass without de-duplicating edges."""
+    """``dt, account, followers``: estimated distinct followers (relative standard error ``rsd``),
+    per snapshot, in one pass without de-duplicating edges. The sketches stay small for accounts with few
+    followers, which most are."""
+    buckets_log2 = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     return (follows.groupBy("dt", F.col("atten_uid").alias("account"))
-            .agg(F.approx_count_distinct("fans_uid", rsd).cast("bigint").alias("followers")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("fans_uid", buckets_log2)), F.lit(0)).alias("followers")))
 
 
 def tag_user_counts(tag_rows: DataFrame) -> DataFrame:
@@ -205,3 +210,53 @@ def tag_user_counts(tag_rows: DataFrame) -> DataFrame:
     counts cross the network."""
     entries = explode_tags(tag_rows).select("uid", "tag").distinct()
     return entries.groupBy("tag").agg(F.count(F.lit(1)).alias("users"))
+
+
+def campaign_reach(matches: DataFrame, edges: DataFrame) -> DataFrame:
+    """``advertiser, rank, influencer, followers, added, reach`` for ranked ``matches``: the influencer's
+    followers, those of them who follow neither the advertiser nor a better-ranked influencer, and the
+    running sum of these. ``edges`` are distinct.
+
+    A person counts at the first account of an advertiser's list they follow; the advertiser itself leads
+    the list with rank 0."""
+    ranked = matches.select("advertiser", "influencer", "rank")
+    ranked = ranked.unionByName(ranked.select("advertiser", F.col("advertiser").alias("influencer"), F.lit(0).alias("rank")).distinct())
+    fans = written(edges.withColumnRenamed("atten_uid", "influencer")
+                   .join(ranked.select("influencer").distinct(), "influencer", "left_semi"), "matched_followers")
+    first = pair_join(fans, ranked, "influencer").groupBy("advertiser", "fans_uid").agg(F.min("rank").alias("rank"))
+    added = first.groupBy("advertiser", "rank").agg(F.count(F.lit(1)).alias("added"))
+    followers = fans.groupBy("influencer").agg(F.count(F.lit(1)).alias("followers"))
+    so_far = Window.partitionBy("advertiser").orderBy("rank")
+    return (matches.select("advertiser", "rank", "influencer").join(followers, "influencer", "left")
+            .join(added, ["advertiser", "rank"], "left").na.fill(0, ["followers", "added"])
+            .select("advertiser", "rank", "influencer", "followers", "added", F.sum("added").over(so_far).alias("reach")))
+
+
+def similarity_to_group(ratings: DataFrame, group: DataFrame) -> DataFrame:
+    """``uid, similarity``: cosine between every user's tag ratings and the summed ratings of the users in
+    ``group``. 0 without a common tag, NULL where either side has no rating above 0."""
+    profile = written(ratings.join(group, "uid", "left_semi").groupBy("tag_id").agg(F.sum("rating").alias("weight")), "group_profile")
+    group_norm = profile.select(F.sqrt(F.sum(F.col("weight") * F.col("weight")))).scalar()
+    users = ratings.join(profile, "tag_id", "left").groupBy("uid").agg(
+        F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"),
+        F.sum(F.col("rating") * F.coalesce("weight", F.lit(0.0))).alias("dot"))
+    return users.select("uid", F.least(F.lit(1.0), F.try_divide("dot", F.col("norm") * group_norm)).alias("similarity"))
+
+
+def strongest_tags(ratings: DataFrame) -> DataFrame:
+    """``uid, tag_id, rating``: the highest-rated tag (ties by id) of every user with at least two tags."""
+    return (ratings.groupBy("uid").agg(F.count(F.lit(1)).alias("tags"),
+                                       F.min(F.struct((-F.col("rating")).alias("r"), "tag_id")).alias("top"))
+            .where("tags >= 2").select("uid", "top.tag_id", (-F.col("top.r")).alias("rating")))
+
+
+def popular_ranks(hidden: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``uid, popular_rank``: the place of each user's hidden tag among the tags that the user does not have,
+    those with most users first (ties by id). It is the tag's place among all tags less the better-placed
+    tags of the user, so no list of suggestions is built."""
+    by_users = ratings.groupBy("tag_id").agg(F.count(F.lit(1)).alias("n")).select(F.struct((-F.col("n")).alias("n"), "tag_id").alias("tag"))
+    places = sorted_index(by_users, "tag", "place").select("tag.tag_id", "place")
+    target = hidden.select("uid", "tag_id").join(places, "tag_id").select("uid", F.col("place").alias("target"))
+    own = ratings.join(places, "tag_id").select("uid", "place")
+    return (target.join(own, "uid", "left").groupBy("uid", "target").agg(F.count_if(F.col("place") < F.col("target")).alias("better"))
+            .select("uid", (F.col("target") - F.col("better") + 1).cast("int").alias("popular_rank")))

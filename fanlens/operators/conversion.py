@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanlens.functions.columns import file_day, ratio_half_up
@@ -147,3 +147,32 @@ def approx_daily_inquirers(inquiries: DataFrame, rsd: float = 0.01) -> DataFrame
     df = inquiries.select("uid", file_day("file_name").alias("day")).where(F.col("day").isNotNull())
     return df.groupBy("day").agg(F.approx_count_distinct("uid", rsd).cast("bigint").alias("inquirers"),
                                  F.count(F.lit(1)).alias("rows"))
+
+
+def attribute_orders(orders: DataFrame, inquiries: DataFrame, utc_offset_hours: float = 8.0) -> DataFrame:
+    """``order_id, uid, ts, source, wait_seconds``: every distinct order with the same user's latest inquiry
+    at or before it (both NULL without one). Of inquiries at the same instant the smallest source counts.
+
+    Each user's days are ranked apart: the last inquiry of earlier days comes from a per-day table, so an
+    agency with a large share of all orders is spread over its days."""
+    asked = F.col("ask_time").cast("timestamp_ntz")
+    wall = F.unix_date(F.to_date(asked)).cast("bigint") * 86400 + F.hour(asked) * 3600 + F.minute(asked) * 60
+    micros = F.extract(F.lit("SECOND"), asked) * 1_000_000
+    asks = (inquiries.where(F.col("uid").isNotNull() & F.col("ask_time").isNotNull())
+            .select("uid", ((wall - int(utc_offset_hours * 3600)) * 1_000_000 + micros).cast("bigint").alias("at"), "source")
+            .groupBy("uid", "at").agg(F.min("source").alias("source")))
+    events = (orders.select("order_id", "uid", "ts").distinct()
+              .select("uid", (F.col("ts") * 1_000_000).alias("at"), F.struct("order_id", "ts").alias("order"),
+                      F.lit(None).cast("struct<at:bigint,source:string>").alias("ask"))
+              .unionByName(asks.select("uid", "at", F.lit(None).cast("struct<order_id:string,ts:bigint>").alias("order"),
+                                       F.struct("at", "source").alias("ask")))
+              .withColumn("day", F.floor(F.col("at") / 86_400_000_000)))
+    so_far = Window.partitionBy("uid", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("uid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (events.where("uid IS NOT NULL AND day IS NOT NULL").groupBy("uid", "day").agg(F.max("ask").alias("last"))
+            .select("uid", "day", F.max("last").over(earlier).alias("before")))
+    ask = F.coalesce("same_day", "before")
+    return (events.withColumn("same_day", F.max("ask").over(so_far)).where(F.col("order").isNotNull())
+            .join(days, ["uid", "day"], "left")
+            .select("order.order_id", "uid", "order.ts", ask["source"].alias("source"),
+                    F.floor((F.col("at") - ask["at"]) / 1_000_000).cast("bigint").alias("wait_seconds")))

@@ -18,32 +18,35 @@ from fanlens.sources.tables import read_partitions
 ORDER_LINE_COLUMNS = ["order_id", "uid", "exposures", "ts"]
 
 
-def spend_orders(spend_report: DataFrame, since: str | None = None, until: str | None = None) -> DataFrame:
+def spend_orders(spend_report: DataFrame, since: str | None = None, until: str | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Primary spend report as orders: the payer (agent if it booked spend, else the customer),
     amount = spend - refund, order day from ``post_date`` (``yyyyMMdd`` only). Invalid rows
     (no payer, no amount, bad day) are dropped; repeated rows are kept."""
     df = read_partitions(spend_report, "dt", since=since, until=until)
     out = df.select(payer().alias("uid"),
                     (F.col("consume") - F.col("refund_consume")).alias("amount"),
-                    valid_yyyymmdd("post_date").alias("order_date"))
+                    valid_yyyymmdd("post_date").alias("order_date"), *keep)
     return out.where(F.col("uid").isNotNull() & F.col("amount").isNotNull()
                      & F.col("order_date").isNotNull())
 
 
-def fans_orders(fans_report: DataFrame, since: str | None = None, until: str | None = None) -> DataFrame:
+def fans_orders(fans_report: DataFrame, since: str | None = None, until: str | None = None,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Secondary (follower promotion) report as orders: customer, gross spend, day with dashes
     removed. Invalid rows are dropped; repeated rows are kept."""
     df = read_partitions(fans_report, "dt", since=since, until=until)
     out = df.select(F.col("cust_uid").alias("uid"), F.col("consume").alias("amount"),
-                    compact_day("post_date").alias("order_date"))
+                    compact_day("post_date").alias("order_date"), *keep)
     return out.where(F.col("uid").isNotNull() & F.col("amount").isNotNull()
                      & F.col("order_date").isNotNull())
 
 
 def unify_orders(spend_report: DataFrame, fans_report: DataFrame, since: str | None = None,
-                 until: str | None = None) -> DataFrame:
-    """Both spend reports as one order table ``uid, amount, order_date`` (duplicates kept)."""
-    return spend_orders(spend_report, since, until).unionByName(fans_orders(fans_report, since, until))
+                 until: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Both spend reports as one order table ``uid, amount, order_date`` and the columns ``keep``
+    (duplicates kept)."""
+    return spend_orders(spend_report, since, until, keep).unionByName(fans_orders(fans_report, since, until, keep))
 
 
 def price_orders(order_log: DataFrame, cpm: float | None = 21.0, dedupe: bool = True,

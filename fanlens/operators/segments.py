@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fanlens.operators.stats import order_statistics_many
+from fanlens.functions.columns import valid_yyyymmdd
+from fanlens.operators.stats import grouped_order_statistics, order_statistics_many
+from fanlens.session import written
 
 FEATURE_COLUMNS = ["r_scaled", "log_f", "log_m"]
 
@@ -109,6 +113,43 @@ def rule_labels(features: DataFrame, t: dict, weights=(1.0, 1.0, 5.0)) -> DataFr
                            value_score(weights).alias("score"))
 
 
+def daily_segment_sizes(orders: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """``day, segment, lifecycle, users, lifecycle_users`` for every day from ``first`` to ``last`` and every
+    segment. A day's users are scaled and named from the report rows before that day alone.
+
+    ``orders`` are ``uid, amount, order_date, dt``. They are added up per user and labelling day from which
+    they count, and only these sums are repeated for the days after it."""
+    spark = orders.sparkSession
+    days = [first + dt.timedelta(n) for n in range((last - first).days + 1)]
+    counts_from = F.greatest(F.date_add(valid_yyyymmdd("dt"), 1), F.lit(first))
+    sums = (orders.groupBy("uid", counts_from.alias("from"))
+            .agg(F.max("order_date").alias("latest"), F.count(F.lit(1)).alias("f"), F.sum("amount").alias("m"))
+            .where(F.col("from") <= F.lit(last)))
+    per_day = (sums.withColumn("day", F.explode(F.sequence("from", F.lit(last)))).groupBy("day", "uid")
+               .agg(F.max("latest").alias("latest"), F.sum("f").alias("f"), F.sum("m").cast("double").alias("m")).where("m >= 1")
+               .select("day", "uid", F.datediff("day", "latest").alias("r"), F.log2(F.col("f").cast("double")).alias("log_f"),
+                       F.log10("m").alias("log_m")))
+    users = written(per_day, "users_by_day")
+    bounds = users.groupBy("day").agg(F.min("r").alias("lo"), F.max("r").alias("hi"))
+    scaled = users.join(F.broadcast(bounds), "day").withColumn(
+        "r_scaled", F.when(F.col("hi") == F.col("lo"), 0.0).otherwise(5.0 * (F.col("r") - F.col("lo")) / (F.col("hi") - F.col("lo"))))
+    means = scaled.groupBy("day").agg(F.avg("r_scaled").alias("mean_r"))
+    values = users.select(F.inline(F.array(
+        *[F.struct(F.concat(F.lit(c), F.col("day").cast("string")).alias("group"), F.col(c).alias("value")) for c in ("log_f", "log_m")])))
+    stats = grouped_order_statistics(values, {
+        **{f"log_f{d}": {"x": lambda n: (n // 4) * 3} for d in days}, **{f"log_m{d}": {"x": lambda n: n // 2} for d in days}})
+    cuts = spark.createDataFrame([(d, stats[f"log_f{d}"].get("x"), stats[f"log_m{d}"].get("x")) for d in days],
+                                 "day date, q3_f double, median_m double")
+    limits = {c: F.col(c) for c in ("mean_r", "q3_f", "median_m")}
+    segment, _ = segment_columns(*daily_flags(F.col("r_scaled"), F.col("log_f"), F.col("log_m"), limits))
+    # Both sides have a row a day.
+    sizes = (scaled.join(F.broadcast(means.join(cuts, "day")), "day").groupBy("day", segment.alias("segment"))
+             .agg(F.count(F.lit(1)).alias("users")))
+    every = spark.createDataFrame([(d, s, c) for d in days for s, c in SEGMENT_NAMES.values()], "day date, segment string, lifecycle string")
+    return (every.join(sizes, ["day", "segment"], "left").na.fill(0, ["users"])
+            .withColumn("lifecycle_users", F.sum("users").over(Window.partitionBy("day", "lifecycle"))))
+
+
 # --- clustering -------------------------------------------------------------------------------
 
 def feature_points(features: DataFrame) -> DataFrame:

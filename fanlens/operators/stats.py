@@ -68,45 +68,43 @@ def order_statistics_many(df: DataFrame, spec: dict[str, dict[str, object]],
     """Exact order statistics of several numeric columns in one pass: for each column and each
     ``name -> k`` the value at 0-based position ``k`` of the column's sorted non-null values
     (ties kept; ``k`` may be a callable of the column's count ``n``). Values are returned as
-    doubles.
+    doubles."""
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("group"), F.col(c).cast("double").alias("value"))
+                                          for c in spec])))
+    found = grouped_order_statistics(values, spec, partitions)
+    return {**{c: {name: found[c].get(name) for name in spec[c]} for c in spec}, "_n": {c: found[c]["_n"] for c in spec}}
 
-    Distributed: (column, value) counts are range-partitioned and checkpointed; per-partition
+
+def grouped_order_statistics(values: DataFrame, spec: dict[str, dict[str, object]],
+                             partitions: int | None = None) -> dict[str, dict[str, object]]:
+    """The same for rows ``group, value``, with positions per group in ``spec`` (a few groups). Each group's
+    result also has its count of values, ``_n``.
+
+    Distributed: (group, value) counts are range-partitioned and checkpointed; per-partition
     totals (a few numbers per partition) give each range's offset; a running sum inside each
     partition finds the values at the wanted positions. No task ever holds more than one range
     and no value list reaches the driver."""
-    spark = df.sparkSession
+    spark = values.sparkSession
     ensure_checkpoint_dir(spark)
-    cols = list(spec)
-    long = (df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v"))
-                                           for i, c in enumerate(cols)])).alias("s"))
-            .select(F.col("s.c").alias("_c"), F.col("s.v").alias("_v")).where(F.col("_v").isNotNull()))
-    counts = long.groupBy("_c", "_v").count()
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (counts.repartitionByRange(parts, "_c", "_v")
+    ranged = (values.where(F.col("value").isNotNull()).groupBy("group", "value").count()
+              .repartitionByRange(parts, "group", "value")
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
-    totals = ranged.groupBy("_c", "_pid").agg(F.sum("count").alias("_t"))
-    n = {r["_c"]: r["n"] for r in totals.groupBy("_c").agg(F.sum("_t").alias("n")).collect()}
-    n = {i: n.get(i, 0) for i in range(len(cols))}
-    ks = {i: {name: (k(n[i]) if callable(k) else k) for name, k in spec[c].items()} for i, c in enumerate(cols)}
-    result = {c: {name: None for name in spec[c]} for c in cols}
-    result["_n"] = {c: n[i] for i, c in enumerate(cols)}
-    if not any(n.values()):
-        return result
-    # One row per range and column: the values in all ranges before it.
-    before = Window.partitionBy("_c").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_c", "_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_before"))
-    w = Window.partitionBy("_pid", "_c").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = (ranged.withColumn("_end", F.sum("count").over(w)).join(F.broadcast(offsets), ["_c", "_pid"])
-           .withColumn("_end", F.col("_end") + F.col("_before"))
-           .withColumn("_start", F.col("_end") - F.col("count")))
-    aggs = [F.max(F.when((F.col("_c") == i) & (F.col("_start") <= k) & (F.lit(k) < F.col("_end")),
-                         F.col("_v"))).alias(f"{i}__{name}")
-            for i in ks for name, k in ks[i].items()]
-    row = cum.agg(*aggs).first()
-    for i, c in enumerate(cols):
-        for name in ks[i]:
-            result[c][name] = row[f"{i}__{name}"]
+    totals = ranged.groupBy("group", "_pid").agg(F.sum("count").alias("_t"))
+    n = {r["group"]: r["n"] for r in totals.groupBy("group").agg(F.sum("_t").alias("n")).collect()}
+    result = {g: {"_n": n.get(g, 0)} for g in spec}
+    wanted = [(g, name, int(k(n.get(g, 0)) if callable(k) else k)) for g in spec for name, k in spec[g].items()]
+    # One row per range and group: the values in all ranges before it.
+    before = Window.partitionBy("group").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("group", "_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_pid", "group").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("_before") + F.col("_within")
+    hits = (ranged.withColumn("_within", F.sum("count").over(within)).join(F.broadcast(offsets), ["group", "_pid"])
+            .join(F.broadcast(spark.createDataFrame(wanted, "group string, name string, k bigint")), "group")
+            .where((F.col("k") < end) & (F.col("k") >= end - F.col("count"))))
+    for r in hits.select("group", "name", "value").collect():
+        result[r["group"]][r["name"]] = r["value"]
     return result
 
 

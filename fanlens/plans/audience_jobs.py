@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanlens.operators import audience as A
+from fanlens.operators.blocked import blocked_recommendations
+from fanlens.operators.ratings import item_cosine
+from fanlens.plans.rfm_jobs import rule_segment_labels
 from fanlens.session import job_dir, save_table, written
 from fanlens.sources.tables import id_list, read_table
 from fanlens.sources.text import write_delimited
@@ -185,13 +188,51 @@ def approx_top_tags(spark: SparkSession, data_dir: str, tag_dt: str = TAG_SNAPSH
             .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")))
 
 
+def campaign_reach(spark: SparkSession, data_dir: str, k: int = 50, out_dir: str | None = None) -> DataFrame:
+    """People that each of an advertiser's best-matching influencers would add to a campaign, in rank
+    order."""
+    root = job_dir(spark, "campaign_reach", out_dir, data_dir)
+    matches = top_influencer_matches(spark, data_dir, k, f"{root}/matches")
+    return save_table(A.campaign_reach(matches, _edges(spark, data_dir)), f"{root}/table")
+
+
+def lookalike_prospects(spark: SparkSession, data_dir: str, segment: str = "peak_high_value",
+                        out_dir: str | None = None) -> DataFrame:
+    """Users who never bought, by how alike their interests are to those of the customers in ``segment``.
+    Written most similar first."""
+    root = job_dir(spark, "lookalike_prospects", out_dir, data_dir)
+    _, ratings = tag_ratings(spark, data_dir, out_dir=f"{root}/encoding")
+    best = rule_segment_labels(spark, data_dir).where(F.col("segment") == segment).select("uid")
+    spend = read_table(spark, data_dir, "spend_report")
+    buyers = (read_table(spark, data_dir, "boost_orders").select("uid")
+              .union(spend.select("cust_uid")).union(spend.select("cost_uid"))
+              .union(read_table(spark, data_dir, "fans_report").select("cust_uid")).dropna().distinct())
+    prospects = A.similarity_to_group(ratings, best).join(buyers, "uid", "left_anti")
+    return save_table(prospects.orderBy(F.col("similarity").desc(), "uid"), f"{root}/table")
+
+
+def tag_recommendation_holdout(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Hide every user's strongest tag and see whether it is recommended back, beside suggesting popular
+    tags. Also writes the share of users with a hit of either kind."""
+    root = job_dir(spark, "tag_recommendation_holdout", out_dir, data_dir)
+    vocab, ratings = tag_ratings(spark, data_dir, out_dir=f"{root}/encoding")
+    hidden = written(A.strongest_tags(ratings), "hidden_tags")
+    known = written(ratings.join(hidden.select("uid", "tag_id"), ["uid", "tag_id"], "left_anti"), "known_tags")
+    similar = written(item_cosine(known, by="uid", of="tag_id"), "tag_similarity")
+    recommended = blocked_recommendations(known.withColumnRenamed("tag_id", "item"), similar, vocab.count(), k)
+    result = save_table(
+        hidden.join(recommended.select("uid", F.col("item").alias("tag_id"), "rank"), ["uid", "tag_id"], "left")
+        .join(A.popular_ranks(hidden, known).where(F.col("popular_rank") <= k), "uid", "left")
+        .select("uid", "tag_id", "rating", "rank", "popular_rank"), f"{root}/table")
+    save_table(result.agg((F.count("rank") / F.count("*")).alias("recommended"),
+                          (F.count("popular_rank") / F.count("*")).alias("popular")), f"{root}/shares")
+    return result
+
+
 def tag_item_recommendations(spark: SparkSession, data_dir: str, tag_dt: str = TAG_SNAPSHOT, k: int = 10,
                              out_dir: str | None = None) -> DataFrame:
     """Ten new interest tags per user from tag-to-tag cosine similarity of users' tag scores
     (tags the user already has are excluded)."""
-    from fanlens.operators.blocked import blocked_recommendations
-    from fanlens.operators.ratings import item_cosine
-
     root = job_dir(spark, "tag_item_recommendations", out_dir, data_dir)
     vocab, ratings = tag_ratings(spark, data_dir, tag_dt, out_dir=f"{root}/encoding")
     sims = save_table(item_cosine(ratings, by="uid", of="tag_id"), f"{root}/tag_similarity")

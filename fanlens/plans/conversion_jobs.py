@@ -4,6 +4,7 @@ days, conversion by lifecycle and daily inquirer estimates."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fanlens.operators import conversion as V
 from fanlens.operators import rfm as R
@@ -79,3 +80,13 @@ def segment_conversion(spark: SparkSession, data_dir: str, start: str = WINDOW_S
 def approx_daily_inquirers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct inquirers and exact rows per file day."""
     return V.approx_daily_inquirers(read_table(spark, data_dir, "inquiries"), rsd)
+
+
+def inquiry_attribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The price inquiry that led to each order, and the seconds between them; also writes the orders per
+    page inquired from."""
+    root = job_dir(spark, "inquiry_attribution", out_dir, data_dir)
+    orders = save_table(V.attribute_orders(read_table(spark, data_dir, "boost_orders"),
+                                           read_table(spark, data_dir, "inquiries")), f"{root}/orders")
+    save_table(orders.groupBy("source").agg(F.count(F.lit(1)).alias("orders")), f"{root}/by_source")
+    return orders

@@ -157,6 +157,15 @@ def segment_migration(spark: SparkSession, data_dir: str, new_since: str = SINCE
     return both.select("uid", "old_segment", "new_segment", moved.alias("moved"))
 
 
+def segment_sizes_by_day(spark: SparkSession, data_dir: str, first: str = "2026-01-01", last: str = AS_OF,
+                         since: str = SINCE) -> DataFrame:
+    """Users per rule segment and lifecycle on every labelling day, to watch segments drift between monthly
+    model refits."""
+    orders = R.unify_orders(read_table(spark, data_dir, "spend_report"), read_table(spark, data_dir, "fans_report"), since,
+                            keep=("dt",))
+    return S.daily_segment_sizes(orders, _dt.date.fromisoformat(first), _dt.date.fromisoformat(last))
+
+
 def _merge_state(state: DataFrame | None, delta: DataFrame) -> DataFrame:
     """Fold per-user partial aggregates into the running state (max day, summed f and m)."""
     if state is None:

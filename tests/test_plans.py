@@ -10,8 +10,11 @@ def plan(df) -> str:
 
 
 def test_spend_scan_prunes_columns_and_pushes_partition_filter(spark, sf001):
-    p = plan(rfm_jobs.monthly_features(spark, sf001))
-    assert p.count("GreaterThanOrEqual(dt,20251101)") >= 2
+    """One scan of each report, cut to the wanted days and columns; scaling reads the written users only."""
+    p = plan(rfm_jobs.report_orders(spark, sf001).groupBy("uid").count())
+    assert p.count("GreaterThanOrEqual(dt,20251101)") >= 2 and p.count("FileScan") == 2
+    features = plan(rfm_jobs.monthly_features(spark, sf001))
+    assert "spend_report" not in features and "fans_report" not in features
     schemas = [part.split("\n")[0] for part in p.split("ReadSchema")[1:]]
     assert schemas and all("report_id" not in x for x in schemas)
 
