@@ -40,4 +40,4 @@ def import_order_files(spark: SparkSession, folder: str, strict: bool = False, o
     # One shuffle by day and user: few files per day, and a day with many orders is spread over tasks.
     spread = orders.repartition("file_day", F.pmod(F.xxhash64("uid"), F.lit(8)))
     table = replace_folder(spark, f"{root}/orders", spread.write.partitionBy("file_day").parquet)
-    return spark.read.schema(ORDER_COLUMNS).parquet(table)
+    return spark.read.schema(ORDER_COLUMNS).parquet(table).select("order_id", "uid", "exposures", "ts", "file_day", "promotion")
