@@ -34,9 +34,9 @@ def keep_regular(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of every group of near copies the document with the smallest id. Rows that repeat an id stay or
-    go together."""
-    groups = similar_groups(docs, run_dir(spark, "keep_distinct"))
+    """Of every group of near copies the document with the smallest id. Near copies share 80 % or more
+    of their five-word shingles. Rows that repeat an id stay or go together."""
+    groups = similar_groups(docs, run_dir(spark, "keep_distinct"), size=5, percent=80)
     return docs.join(groups.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
