@@ -3,8 +3,10 @@
 Text and template are aligned at the words that are unique in both; the longest increasing
 subsequence of these anchors keeps their order, and the gaps between them are aligned the same way.
 The share of template words that get a partner is the coverage, so a notice with other names, line
-breaks or small changes still counts. Only stretches around a run of three template words are
-aligned; hashes of such runs are compared for a whole batch at a time."""
+breaks or small changes still counts. Of templates that match the same words, the one that explains most is reported.
+
+Only stretches with runs of three template words are aligned, one run for each ten words of the
+template; hashes of such runs are compared for a whole batch at a time."""
 
 from __future__ import annotations
 
@@ -12,6 +14,7 @@ import functools
 import re
 from bisect import bisect_left
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +23,49 @@ from pyspark.sql import functions as F
 
 from fanlens.llm.text import Words, chunks
 
-#: Public license notices and the MIT license text, by SPDX identifier where there is one.
+_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution. """
+_ADVERTISING = """3. All advertising materials mentioning features or use of this software must display the following
+    acknowledgement: This product includes software developed by the organization. """
+_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission. """
+_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+    ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+    LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+    CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+    SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_GNU_HEADER = """This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
+    published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+    This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
+    of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details. You should have received a
+    copy of the GNU {name} along with this {what}."""
+_GNU = {"GPL": ("program", "General Public License", ("2", "3")), "AGPL": ("program", "Affero General Public License", ("3",)),
+        "LGPL": ("library", "Lesser General Public License", ("2.1", "3"))}
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+#: Public license notices, file headers and full texts, by SPDX identifier where there is one.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0 header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
+        required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+        BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+        language governing permissions and limitations under the License.""",
     "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "ISC": "Licensed under the ISC License.",
+    "BSD": "Licensed under the BSD License.",
+    "BSD-2-Clause": "Licensed under the BSD 2-Clause License.",
+    "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
+    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
+    "MPL-2.0 header": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "CC0-1.0": "Licensed under CC0 1.0.",
     "MIT text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -36,7 +76,34 @@ TEMPLATES = {
         EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
         ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
         OTHER DEALINGS IN THE SOFTWARE.""",
+    "ISC text": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS
+        PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+        MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
+        DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+        NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "BSD-2-Clause text": _CONDITIONS + _DISCLAIMER,
+    "BSD-3-Clause text": f"{_CONDITIONS}3. {_ENDORSEMENT}{_DISCLAIMER}",
+    "BSD-4-Clause text": f"{_CONDITIONS}{_ADVERTISING}4. {_ENDORSEMENT}{_DISCLAIMER}",
 }
+for _id, (_what, _name, _versions) in _GNU.items():
+    for _v in _versions:
+        _key = f"{_id}-{_v}" if "." in _v else f"{_id}-{_v}.0"
+        TEMPLATES[_key] = f"This work is licensed under the GNU {_name}, version {_v}."
+        TEMPLATES[f"{_key} short"] = f"Licensed under the {_id}v{_v}."
+        TEMPLATES[f"{_key} header"] = _GNU_HEADER.format(what=_what, name=_name, version=_v)
+for _id, _name in _CC.items():
+    for _v, _scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+        TEMPLATES[f"CC-{_id}-{_v}"] = f"Licensed under CC {_id} {_v}."
+        TEMPLATES[f"CC-{_id}-{_v} notice"] = f"This work is licensed under a Creative Commons {_name} {_v} {_scope} License."
+for _file in sorted(files("fanlens.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
+    TEMPLATES[f"{_file.name.removesuffix('.txt')} text"] = _file.read_text(encoding="utf-8")
+
+#: Words that tell licenses apart, besides those with a digit.
+NAMES = {"apache", "mit", "isc", "bsd", "mozilla", "gnu", "cc"}
+VARIANT = re.compile(r".*\d.*|by(-\w+)*|attribution(-\w+)*|lesser|affero")
+#: Longer templates are told apart by their wording.
+NOTICE_WORDS = 150
 RUN = 3
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -85,32 +152,50 @@ class _Templates:
         self.owners = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
         order = np.argsort(self.keys, kind="stable")
         self.keys, self.owners = self.keys[order], self.owners[order]
-        self.hint = np.zeros(1 << 16, bool)
-        self.hint[(self.keys >> np.uint64(48)).astype(np.int64)] = True
+        self.hint = np.zeros(1 << 24, bool)
+        self.hint[(self.keys >> np.uint64(40)).astype(np.int64)] = True
+        self.telling = [{j for j, w in enumerate(t) if w in NAMES or VARIANT.fullmatch(w)} if len(t) < NOTICE_WORDS else set()
+                        for t in self.words]
 
     def hits(self, runs: np.ndarray) -> dict[int, list[int]]:
         """Template number -> word places at which one of its runs begins."""
-        out: dict[int, list[int]] = {}
-        for p in np.flatnonzero(self.hint[(runs >> np.uint64(48)).astype(np.int64)]).tolist():
-            for i in range(*(int(np.searchsorted(self.keys, runs[p], side=s)) for s in ("left", "right"))):
-                out.setdefault(int(self.owners[i]), []).append(p)
-        return out
+        places = np.flatnonzero(self.hint[(runs >> np.uint64(40)).astype(np.int64)])
+        first, last = (np.searchsorted(self.keys, runs[places], side=s).tolist() for s in ("left", "right"))
+        out: dict[int, dict[int, None]] = {}
+        for p, a, b in zip(places.tolist(), first, last):
+            for owner in self.owners[a:b].tolist():
+                out.setdefault(owner, {})[p] = None
+        return {t: list(found) for t, found in out.items()}
 
     def scan(self, texts: list[str], least: float) -> list[list[tuple[str, float, int, int]]]:
-        words, out = Words(texts, fold=True), [[] for _ in texts]
+        words, found = Words(texts, fold=True), [[] for _ in texts]
         for t, places in self.hits(words.windows(RUN)).items():
-            size, done = len(self.words[t]), -1
-            for p in dict.fromkeys(places):
-                if p < done:
+            size, done, tried = len(self.words[t]), -1, -1
+            for p in places:
+                if p < done or p < tried:
                     continue
                 i = int(np.searchsorted(words.bounds, p, side="right")) - 1
                 lo, hi = max(int(words.bounds[i]), done, p - size // 2), min(int(words.bounds[i + 1]), p + size + size // 4 + 1)
+                if bisect_left(places, hi) - bisect_left(places, lo) < size // 10:
+                    continue
                 own = [_bare(words.data[a:b].tobytes().decode()) for a, b in zip(words.starts[lo:hi], words.ends[lo:hi])]
                 pairs = align(own, self.words[t])
                 if pairs and len(pairs) >= least * size:
-                    first, done = lo + pairs[0][0], lo + pairs[-1][0] + 1
-                    out[i].append((self.names[t], len(pairs) / size, first - int(words.bounds[i]), done - int(words.bounds[i])))
-        return [sorted(x, key=lambda s: (s[2], s[0])) for x in out]
+                    done = lo + pairs[-1][0] + 1
+                    proof = {lo + a for a, b in pairs if b in self.telling[t] or not self.telling[t]}
+                    found[i].append((len(pairs), len(pairs) / size, t, {lo + a for a, _ in pairs}, proof))
+                elif size >= NOTICE_WORDS:  # a copy that begins in the next quarter would have been in sight
+                    tried = min(p + size // 4, int(words.bounds[i + 1]))
+        return [self.best(x, int(start)) for x, start in zip(found, words.bounds)]
+
+    def best(self, found: list[tuple], start: int) -> list[tuple[str, float, int, int]]:
+        """Without those whose telling words mostly belong to a template that explains more words."""
+        taken, out = set(), []
+        for _, coverage, t, places, proof in sorted(found, key=lambda x: (-x[0], -x[1], x[2])):
+            if 2 * len(proof & taken) < len(proof):
+                taken |= places
+                out.append((self.names[t], coverage, min(places) - start, max(places) + 1 - start))
+        return sorted(out, key=lambda s: (s[2], s[0]))
 
 
 @functools.cache
@@ -120,8 +205,7 @@ def _templates(templates: tuple[tuple[str, str], ...]) -> _Templates:
 
 def scan(text: Column, templates: dict[str, str] | None = None, least: float = 0.8) -> Column:
     """``array<struct<license, coverage, start, end>>``: every stretch of words (numbered from 0, the end
-    exclusive) that covers at least the share ``least`` of a template's words, case and outer
-    punctuation aside. NULL and empty texts have none. Templates need three words or more."""
+    exclusive) that covers at least the share ``least`` of a template's words, case and outer punctuation aside. NULL and empty texts have none. Templates need three words or more."""
     known = tuple((templates or TEMPLATES).items())
 
     @F.arrow_udf("array<struct<license: string, coverage: double, start: int, end: int>>")

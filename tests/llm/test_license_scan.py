@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -28,3 +29,15 @@ def test_notices(spark):
     assert {s.license for s in rows[4]} == {"MIT text"} and 0.95 < rows[4][0].coverage < 1 == rows[4][1].coverage
     assert [s.start for s in rows[5]] == [0, 7, 14]
     assert docs_of(spark, []).select(scan(F.col("text"))).collect() == []
+
+
+def names(spark, texts):
+    rows = docs_of(spark, texts).select("doc_id", scan(F.col("text")).alias("s")).collect()
+    return [[s.license for s in r.s] for r in sorted(rows)]
+
+
+def test_every_template_is_found_as_itself(spark):
+    """Also behind comment signs, as in source files."""
+    assert names(spark, list(TEMPLATES.values())) == [[name] for name in TEMPLATES]
+    headers = {n: " * " + "\n * ".join(textwrap.wrap(t, 70)) for n, t in TEMPLATES.items() if n.endswith("header")}
+    assert names(spark, list(headers.values())) == [[name] for name in headers]
