@@ -3,7 +3,8 @@
 Text and template are aligned at the words that are unique in both; the longest increasing
 subsequence of these anchors keeps their order, and the gaps between them are aligned the same way.
 The share of template words that get a partner is the coverage, so a notice with other names, line
-breaks or small changes still counts. Of templates that match the same words, the one that explains most is reported.
+breaks or small changes still counts. The words that name a license, its variant and its version must
+all be there in a notice. Of templates that match the same words, the one that explains most is reported.
 
 Only stretches with runs of three template words are aligned, one run for each ten words of the
 template; hashes of such runs are compared for a whole batch at a time."""
@@ -99,7 +100,7 @@ for _id, _name in _CC.items():
 for _file in sorted(files("fanlens.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
     TEMPLATES[f"{_file.name.removesuffix('.txt')} text"] = _file.read_text(encoding="utf-8")
 
-#: Words that tell licenses apart, besides those with a digit.
+#: Words that tell licenses apart, besides those with a digit; nothing may stand between a NAME and the word after it.
 NAMES = {"apache", "mit", "isc", "bsd", "mozilla", "gnu", "cc"}
 VARIANT = re.compile(r".*\d.*|by(-\w+)*|attribution(-\w+)*|lesser|affero")
 #: Longer templates are told apart by their wording.
@@ -167,6 +168,13 @@ class _Templates:
                 out.setdefault(owner, {})[p] = None
         return {t: list(found) for t, found in out.items()}
 
+    def names_it(self, t: int, own: list[str], pairs: list[tuple[int, int]]) -> bool:
+        """Whether the aligned words hold all that tells the license apart, and no longer name than its own."""
+        if not self.telling[t] <= {j for _, j in pairs}:
+            return False
+        return not any(self.words[t][j] in NAMES and n == j + 1 and any(re.search(r"\w", w) for w in own[i + 1:m])
+                       for (i, j), (m, n) in zip(pairs, pairs[1:]))
+
     def scan(self, texts: list[str], least: float) -> list[list[tuple[str, float, int, int]]]:
         words, found = Words(texts, fold=True), [[] for _ in texts]
         for t, places in self.hits(words.windows(RUN)).items():
@@ -180,7 +188,7 @@ class _Templates:
                     continue
                 own = [_bare(words.data[a:b].tobytes().decode()) for a, b in zip(words.starts[lo:hi], words.ends[lo:hi])]
                 pairs = align(own, self.words[t])
-                if pairs and len(pairs) >= least * size:
+                if pairs and len(pairs) >= least * size and self.names_it(t, own, pairs):
                     done = lo + pairs[-1][0] + 1
                     proof = {lo + a for a, b in pairs if b in self.telling[t] or not self.telling[t]}
                     found[i].append((len(pairs), len(pairs) / size, t, {lo + a for a, _ in pairs}, proof))
@@ -205,7 +213,8 @@ def _templates(templates: tuple[tuple[str, str], ...]) -> _Templates:
 
 def scan(text: Column, templates: dict[str, str] | None = None, least: float = 0.8) -> Column:
     """``array<struct<license, coverage, start, end>>``: every stretch of words (numbered from 0, the end
-    exclusive) that covers at least the share ``least`` of a template's words, case and outer punctuation aside. NULL and empty texts have none. Templates need three words or more."""
+    exclusive) that covers at least the share ``least`` of a template's words, among them those that tell
+    the license apart, case and outer punctuation aside. NULL and empty texts have none. Templates need three words or more."""
     known = tuple((templates or TEMPLATES).items())
 
     @F.arrow_udf("array<struct<license: string, coverage: double, start: int, end: int>>")

@@ -1,4 +1,5 @@
 import random
+import re
 import textwrap
 
 from pyspark.sql import functions as F
@@ -41,3 +42,13 @@ def test_every_template_is_found_as_itself(spark):
     assert names(spark, list(TEMPLATES.values())) == [[name] for name in TEMPLATES]
     headers = {n: " * " + "\n * ".join(textwrap.wrap(t, 70)) for n, t in TEMPLATES.items() if n.endswith("header")}
     assert names(spark, list(headers.values())) == [[name] for name in headers]
+
+
+def test_words_that_tell_licenses_apart(spark):
+    cases = {"Released under the BSD License.": ["BSD"], "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+             "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+             "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+             "Released under the Example License.": [], "Licensed under CC BY-NC 9.0.": [],
+             "Released under the MIT License. Licensed under the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+             re.sub("(?i)GNU General", "GNU Affero General", TEMPLATES["GPL-3.0 text"]): ["AGPL-3.0 header"]}
+    assert names(spark, list(cases)) == list(cases.values())
