@@ -24,11 +24,12 @@ SPACE_CHARS = " \t\n\x0b\x0c\r"
 @dataclass(frozen=True)
 class Bands:
     """``limits``: from so many bytes on, the smallest and the largest share of its size that a text
-    may compress to. ``chunk``: bytes per chunk. A text fails if it breaks its own limits, or if more
+    may compress to. From 1000 bytes on the largest lies below 0.75, the least that random base64
+    can reach (6 of 8 bits). ``chunk``: bytes per chunk. A text fails if it breaks its own limits, or if more
     than ``bad_chunks`` of its chunks break theirs. Texts below the first length never fail."""
 
     limits: tuple[tuple[int, float, float], ...] = (
-        (100, 0.40, 1.10), (300, 0.35, 0.90), (1000, 0.30, 0.80), (4000, 0.25, 0.70), (30_000, 0.20, 0.65))
+        (100, 0.40, 1.10), (300, 0.35, 0.90), (1000, 0.30, 0.72), (4000, 0.25, 0.70), (30_000, 0.20, 0.65))
     chunk: int = 4096
     bad_chunks: float = 0.25
     level: int = 3

@@ -48,5 +48,13 @@ def test_verdicts(spark):
     assert [q.kept for q in judged(spark, [t for t, _ in cases])] == [k for _, k in cases]
 
 
+def test_wrapped_base64_is_not_kept(spark):
+    """Random bytes as in made-up certificates and attachments of 1.5 to 3.9 KB, in 20 lines or more."""
+    rng = random.Random(5)
+    texts = [base64.encodebytes(rng.randbytes(n)).decode() for n in (1140, 1900, 2900)]
+    assert [len(t) // 100 for t in texts] == [15, 25, 39]
+    assert [(q.base_failed, q.kept) for q in judged(spark, texts)] == [(False, False)] * 3
+
+
 def test_empty_table(spark):
     assert docs_of(spark, []).select(quality_rules(F.col("text"))).collect() == []
