@@ -59,6 +59,13 @@ def test_every_capacity_holds(rule):
     assert (offsets[np.argsort(-lengths, kind="stable")[0]] == 0)
 
 
+def test_attention_cost_counts_in_the_choice():
+    """The last piece fits both sequences: 28 tokens would stay free in the second and 48 in the first, but
+    the first has far less attention cost left."""
+    bins, _ = best_fit(np.array([1500, 770, 750, 500]), Capacity())
+    assert bins.tolist() == [0, 1, 1, 0]
+
+
 def test_groups_repeats_clashing_names_and_bad_lengths(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP", 50)
     items = spark.range(400).selectExpr("id", "id % 40 + 1 as length", "'x' as offset", "null as sequence_id")
