@@ -75,6 +75,33 @@ def test_empty_table_repeated_rows_and_clashing_columns(spark):
     assert sorted(map(tuple, out.collect())) == [(0, 2, 0), (0, 2, 0), (1, 2, 0), (1, 2, 0)]
 
 
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_documents_that_share_a_passage_are_no_candidates(spark, size, percent):
+    """Made-up texts of 300 random words that all end with the same 40 words; the last two are copies."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
+    passage = " ".join(word() for _ in range(40))
+    texts = [" ".join(word() for _ in range(300)) + " " + passage for _ in range(1500)]
+    texts.append(texts[-1].replace(passage[:5], "other"))
+    rows = docs_of(spark, texts).selectExpr("doc_id as id", "text")
+    common = jaccard_join._common(rows, folder(spark), size, percent)
+    assert 0 < len(common) <= 41 - size
+    signed = jaccard_join._signed(rows, size, percent, common)
+    assert jaccard_join._sharing(signed, percent).count() == 1
+    assert jaccard_join._combined(signed).count() == 0
+
+
+def test_common_tokens_in_large_groups_of_copies(spark):
+    texts = corpus(8, 3, 1, 0, 150) + corpus(9, 1, 1, 0, 150) + [t for s in range(10, 90) for t in corpus(5, 2, 1, 0, 200)[:1]]
+    rng = random.Random(3)
+    near = []
+    for t in texts[4:]:
+        words = t.split()
+        words[rng.randrange(len(words))] = "changed" + str(rng.randrange(40))
+        near.append(" ".join(words))
+    assert result(spark, docs_of(spark, texts + near)) == brute(texts + near)
+
+
 def test_every_linking_pair_of_sizes_shares_a_band():
     bands = Bands(90)
     for a in range(9, 600):
