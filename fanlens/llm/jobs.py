@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanlens.llm import language, license_scan, quality_classifier, secret_scan, url_filter
+from fanlens.llm import html_extraction, language, license_scan, quality_classifier, secret_scan, url_filter
 from fanlens.llm.bpe import encode
+from fanlens.llm.centroid_clustering import cluster
+from fanlens.llm.components import written
 from fanlens.llm.compression_rules import quality_rules
 from fanlens.llm.jaccard_join import similar_groups
 from fanlens.llm.packing import pack_documents
+from fanlens.llm.token_alignment import align
 from fanlens.llm.topk_search import search
 from fanlens.session import run_dir
 
@@ -105,6 +108,33 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(_table(spark, data_dir, "embeddings"), "vec_id % 50 = 0")
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector with its distance, how tight the clusters are, and a digest of each centroid."""
+    folder = run_dir(spark, "vector_clusters")
+    placed = written(cluster(_table(spark, data_dir, "embeddings"), folder).withColumn(
+        "centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)).drop("centroid"),
+        f"{folder}/placed")
+    totals = placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    totals = totals.crossJoin(totals.agg(F.sum("cluster_inertia").alias("inertia")))
+    return placed.join(F.broadcast(totals), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, to judge how well models that use them can
+    learn from each other."""
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256))
+
+    return align(_table(spark, data_dir, "documents"), run_dir(spark, "tokenizer_agreement"), _ranks(tokenizers, "byte_bpe_50k.tiktoken"),
+                 _ranks(tokenizers, "piece_bpe_32k.model"), groups=digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    text = html_extraction.extract(F.col("html"))
+    return _table(spark, data_dir, "pages").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
