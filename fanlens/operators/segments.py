@@ -188,7 +188,7 @@ def save_model(model, archive_path: str | None, current_path: str) -> str:
     the working copy. Returns the working copy's folder."""
     from pyspark.sql import SparkSession
 
-    from fanlens.sources.versioned import path_exists, replace_folder
+    from fanlens.sources.outputs import path_exists, replace_folder
 
     spark = SparkSession.getActiveSession()
     if archive_path:

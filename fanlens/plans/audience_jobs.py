@@ -13,7 +13,7 @@ from fanlens.plans.rfm_jobs import rule_segment_labels
 from fanlens.session import job_dir, save_table, written
 from fanlens.sources.tables import id_list, read_table
 from fanlens.sources.text import write_delimited
-from fanlens.sources.versioned import replace_folder
+from fanlens.sources.outputs import replace_folder
 
 FOLLOW_SNAPSHOT = "20260131"
 TAG_SNAPSHOT = "working"

@@ -10,7 +10,7 @@ from fanlens.operators import conversion as V
 from fanlens.operators import rfm as R
 from fanlens.session import job_dir, save_table
 from fanlens.sources.tables import read_table
-from fanlens.sources.versioned import write_text_file
+from fanlens.sources.outputs import write_text_file
 
 WINDOW_START = "2026-01-08"
 WINDOW_DAYS = 7

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fanlens.functions.columns import file_day
 from fanlens.session import job_dir, written
 from fanlens.sources.text import split_fields
-from fanlens.sources.versioned import replace_folder
+from fanlens.sources.outputs import replace_folder
 
 ORDER_COLUMNS = "order_id string, uid bigint, exposures bigint, ts bigint, file_day date, promotion string"
 

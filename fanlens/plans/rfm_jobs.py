@@ -13,7 +13,7 @@ from fanlens.operators.stats import feature_summary
 from fanlens.session import job_dir, save_table
 from fanlens.sources.tables import read_table
 from fanlens.sources.text import write_delimited
-from fanlens.sources.versioned import committed, read_latest, write_version
+from fanlens.sources.outputs import read_partitions, write_partitions
 
 SINCE = "20251101"
 AS_OF = "2026-02-01"
@@ -114,11 +114,15 @@ def rule_segment_labels(spark: SparkSession, data_dir: str, since: str = SINCE,
     return rule_labels_for(spark, data_dir, since, as_of)
 
 
-def merge_labels(current: DataFrame | None, today: DataFrame) -> DataFrame:
-    """Upsert by uid: today's rows replace a user's row; users not labelled today keep theirs."""
-    if current is None:
-        return today
-    return today.unionByName(current.join(today.select("uid"), "uid", "left_anti"))
+LABELS = "uid bigint, segment string, lifecycle string, score double, day string"
+
+
+def merge_labels(today: DataFrame, path: str, day: str) -> DataFrame:
+    """Add a day's labels to the table at ``path`` and return every user's latest row. Merging a day again
+    replaces what it wrote; users that a later day doesn't label keep theirs."""
+    write_partitions(today.withColumn("day", F.lit(day)), path, "day")
+    latest = F.max_by(F.struct("segment", "lifecycle", "score"), "day")
+    return read_partitions(today.sparkSession, path, LABELS, "day").groupBy("uid").agg(latest.alias("l")).select("uid", "l.*")
 
 
 def day_labels(rule: DataFrame, new_users: DataFrame) -> DataFrame:
@@ -131,15 +135,14 @@ def day_labels(rule: DataFrame, new_users: DataFrame) -> DataFrame:
 def current_user_labels(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                         since: str = SINCE, new_since: str = NEW_USER_SINCE,
                         out_dir: str | None = None) -> DataFrame:
-    """Merge the day's rule labels and entry-stage users into the current label table (a new
-    version of it). Rerunning a day leaves the table unchanged."""
+    """Merge the day's rule labels and entry-stage users into the current label table. Rerunning a day leaves
+    the table unchanged."""
     rule = rule_labels_for(spark, data_dir, since, as_of)
     new = R.label_new_users(read_table(spark, data_dir, "inquiries"),
                             read_table(spark, data_dir, "spend_report"),
                             read_table(spark, data_dir, "fans_report"), new_since)
     root = job_dir(spark, "current_user_labels", out_dir, data_dir)
-    merged = merge_labels(read_latest(spark, root), day_labels(rule, new))
-    return write_version(merged, root)
+    return merge_labels(day_labels(rule, new), root, as_of)
 
 
 def segment_migration(spark: SparkSession, data_dir: str, new_since: str = SINCE,
@@ -166,55 +169,28 @@ def segment_sizes_by_day(spark: SparkSession, data_dir: str, first: str = "2026-
     return S.daily_segment_sizes(orders, _dt.date.fromisoformat(first), _dt.date.fromisoformat(last))
 
 
-def _merge_state(state: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Fold per-user partial aggregates into the running state (max day, summed f and m)."""
-    if state is None:
-        return delta
-    both = state.alias("s").join(delta.alias("d"), "uid", "full_outer")
-    return both.select(
-        "uid",
-        F.greatest(F.col("s.last_order_date"), F.col("d.last_order_date")).alias("last_order_date"),
-        (F.coalesce(F.col("s.f"), F.lit(0)) + F.coalesce(F.col("d.f"), F.lit(0))).alias("f"),
-        (F.coalesce(F.col("s.m"), F.lit(0.0)) + F.coalesce(F.col("d.m"), F.lit(0.0))).alias("m"))
-
-
 def incremental_rfm_merge(spark: SparkSession, data_dir: str, since: str = SINCE,
                           partitions_per_merge: int | None = None, max_merges: int | None = None,
                           out_dir: str | None = None) -> DataFrame:
-    """Keep per-payer order state (last order day, order rows, money) current by merging report
-    partitions (``dt``) into it in dt order, each exactly once.
-
-    State and the list of merged partitions are written together as numbered versions; a version
-    counts only when both are committed, so a stopped run resumes after the last merged partition
-    and a partition is never counted twice. ``partitions_per_merge`` bounds the partitions folded
-    per version (all pending ones by default; the aggregate is the same either way) and
-    ``max_merges`` the versions written by one run (a later run continues)."""
+    """Keep per-payer order state (last order day, order rows, money) current by adding report partitions
+    (``dt``) in dt order, each exactly once.
+
+    The state is a Parquet table with one partition per ``dt``, which also records what was merged: a stopped run
+    resumes after the last one, and a day written twice replaces itself. ``partitions_per_merge`` bounds the
+    days aggregated at a time (all pending ones by default; the result is the same either way) and
+    ``max_merges`` the steps of one run (a later run continues)."""
     # State that starts on another day is another state.
-    root = f"{job_dir(spark, 'incremental_rfm_merge', out_dir, data_dir)}/since-{since}"
-    state_root, log_root = f"{root}/state", f"{root}/merged"
-    spend = read_table(spark, data_dir, "spend_report")
-    fans = read_table(spark, data_dir, "fans_report")
-    all_dts = sorted(r["dt"] for r in spend.where(F.col("dt") >= since).select("dt")
-                     .union(fans.where(F.col("dt") >= since).select("dt")).distinct().collect())
-    merges = 0
-    while True:
-        done = sorted(set(states := committed(spark, state_root)) & set(logs := committed(spark, log_root)))
-        version = done[-1] if done else None
-        state = merged = None
-        if version is not None:
-            state = spark.read.parquet(states[version])
-            merged = {r["dt"] for r in spark.read.parquet(logs[version]).collect()}
-        pending = [d for d in all_dts if d not in (merged or set())]
-        if not pending or (max_merges is not None and merges >= max_merges):
-            return state if state is not None else spark.createDataFrame(
-                [], "uid bigint, last_order_date date, f bigint, m double")
-        chunk = pending[: partitions_per_merge or len(pending)]
-        orders = R.unify_orders(spend.where(F.col("dt").isin(chunk)), fans.where(F.col("dt").isin(chunk)))
-        delta = orders.groupBy("uid").agg(F.max("order_date").alias("last_order_date"),
-                                          F.count(F.lit(1)).alias("f"),
-                                          F.sum("amount").cast("double").alias("m"))
-        nxt = 0 if version is None else version + 1
-        write_version(_merge_state(state, delta), state_root, nxt)
-        write_version(spark.createDataFrame([(d,) for d in sorted((merged or set()) | set(chunk))],
-                                            "dt string"), log_root, nxt)
-        merges += 1
+    path = f"{job_dir(spark, 'incremental_rfm_merge', out_dir, data_dir)}/since-{since}"
+    schema = "uid bigint, last_order_date date, f bigint, m double, dt string"
+    spend = read_table(spark, data_dir, "spend_report").where(F.col("dt") >= since)
+    fans = read_table(spark, data_dir, "fans_report").where(F.col("dt") >= since)
+    merged = read_partitions(spark, path, schema, "dt").select("dt").distinct()
+    pending = [r.dt for r in spend.select("dt").union(fans.select("dt")).distinct().join(merged, "dt", "left_anti").orderBy("dt").collect()]
+    step = partitions_per_merge or len(pending) or 1
+    for i in range(0, len(pending), step)[:max_merges]:
+        days = F.col("dt").between(pending[i], pending[min(i + step, len(pending)) - 1]) & F.col("dt").isin(pending[i:i + step])
+        orders = R.unify_orders(spend.where(days), fans.where(days), keep=("dt",))
+        write_partitions(orders.groupBy("dt", "uid").agg(F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("f"),
+                                                         F.sum("amount").cast("double").alias("m")), path, "dt")
+    return read_partitions(spark, path, schema, "dt").groupBy("uid").agg(
+        F.max("last_order_date").alias("last_order_date"), F.sum("f").alias("f"), F.sum("m").alias("m"))

@@ -18,7 +18,7 @@ from fanlens.plans.rfm_jobs import AS_OF, NEW_USER_SINCE, SINCE, day_labels, mer
 from fanlens.session import ensure_checkpoint_dir, job_dir, save_table
 from fanlens.sources.tables import read_table
 from fanlens.sources.text import read_libsvm, write_delimited, write_libsvm
-from fanlens.sources.versioned import path_exists, read_latest, write_text_file, write_version
+from fanlens.sources.outputs import path_exists, write_text_file
 
 SEED = 17
 
@@ -198,7 +198,7 @@ def rfm_segment_refresh(spark: SparkSession, data_dir: str, since: str = SINCE,
                         new_since: str = NEW_USER_SINCE, run_day: str | None = None,
                         out_dir: str | None = None) -> DataFrame:
     """End to end: reports -> features -> monthly model (saved) -> daily labels with the saved
-    model -> merged with entry-stage users into the current label table (a new version)."""
+    model -> merged with entry-stage users into the current label table."""
     from fanlens.operators.rfm import label_new_users
 
     root = job_dir(spark, "rfm_segment_refresh", out_dir, data_dir)
@@ -207,5 +207,4 @@ def rfm_segment_refresh(spark: SparkSession, data_dir: str, since: str = SINCE,
                                   out_dir=f"{root}/daily")
     new = label_new_users(read_table(spark, data_dir, "inquiries"), read_table(spark, data_dir, "spend_report"),
                           read_table(spark, data_dir, "fans_report"), new_since)
-    merged = merge_labels(read_latest(spark, f"{root}/current"), day_labels(labels, new))
-    return write_version(merged, f"{root}/current")
+    return merge_labels(day_labels(labels, new), f"{root}/current", as_of)

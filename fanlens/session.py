@@ -85,7 +85,7 @@ def source_key(data_dir: str) -> str:
 
 # Version of the on-disk layout of job folders; a new layout starts from empty folders instead
 # of reading tables written in an older format.
-LAYOUT = "layout3"
+LAYOUT = "layout4"
 
 
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, data_dir: str | None = None) -> str:
@@ -113,8 +113,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 def save_table(df: DataFrame, path: str) -> DataFrame:
     """Make ``df`` the Parquet table at ``path`` and return it read back. A table already there is moved
-    aside (see :func:`fanlens.sources.versioned.replace_folder`)."""
-    from fanlens.sources.versioned import replace_folder
+    aside (see :func:`fanlens.sources.outputs.replace_folder`)."""
+    from fanlens.sources.outputs import replace_folder
 
     return df.sparkSession.read.parquet(replace_folder(df.sparkSession, path, df.write.parquet))
 

@@ -2,9 +2,8 @@
 
 import pytest
 
-from fanlens.sources.versioned import committed, newest
+from fanlens.sources.outputs import read_partitions, write_partitions
 from fanlens.streaming import jobs
-from fanlens.streaming.state import add_batch, read_folded
 
 
 def write_files(spark, folder, names):
@@ -23,20 +22,10 @@ def test_smallest_file_name_wins_however_batches_are_cut(spark, tmp_path, files_
     assert got.count() == 4
 
 
-def test_batches_write_their_own_rows_and_fold_now_and_then(spark, tmp_path):
-    root, schema = f"{tmp_path}/sums", "k bigint, n bigint"
-
-    def fold(rows):
-        return rows.groupBy("k").agg({"n": "sum"}).toDF("k", "n")
-
-    def add(batch_id, n):
-        add_batch(spark.createDataFrame([(1, n), (batch_id, 1)], schema), root, batch_id, fold, fold_every=3)
-
-    assert read_folded(spark, root, schema, fold).count() == 0
-    for i in range(5):
-        add(i, 10)
-    for replayed in (2, 4):
-        add(replayed, 10)
-    assert dict(map(tuple, read_folded(spark, root, schema, fold).collect())) == {0: 1, 1: 51, 2: 1, 3: 1, 4: 1}
-    assert newest(spark, f"{root}/folded")[0] == 2
-    assert all(spark.read.parquet(p).count() == 2 for p in committed(spark, f"{root}/batches").values())
+def test_a_repeated_batch_replaces_its_partition(spark, tmp_path):
+    path, schema = f"{tmp_path}/sums", "n bigint, batch_id bigint"
+    assert read_partitions(spark, path, schema, "batch_id").count() == 0
+    for batch_id, n in ((0, 10), (1, 20), (2, 30), (1, 20), (2, 31)):
+        write_partitions(spark.createDataFrame([(n, batch_id), (1, batch_id)], schema), path, "batch_id")
+    rows = read_partitions(spark, path, schema, "batch_id").groupBy("batch_id").sum("n").collect()
+    assert dict(map(tuple, rows)) == {0: 11, 1: 21, 2: 32}
