@@ -7,7 +7,8 @@ breaks or small changes still counts. The words that name a license, its variant
 all be there in a notice. Of templates that match the same words, the one that explains most is reported.
 
 Only stretches with runs of three template words are aligned, one run for each ten words of the
-template; hashes of such runs are compared for a whole batch at a time."""
+template; hashes of such runs are compared for a whole batch at a time. Words without a letter or digit, such as
+comment signs, are passed over. SPDX lines name their licenses themselves and need no template."""
 
 from __future__ import annotations
 
@@ -87,11 +88,14 @@ TEMPLATES = {
     "BSD-3-Clause text": f"{_CONDITIONS}3. {_ENDORSEMENT}{_DISCLAIMER}",
     "BSD-4-Clause text": f"{_CONDITIONS}{_ADVERTISING}4. {_ENDORSEMENT}{_DISCLAIMER}",
 }
+for _id in ("MIT", "ISC", "BSD", "BSD-2-Clause", "BSD-3-Clause"):
+    TEMPLATES[f"{_id} terms"] = f"This project is licensed under the terms of the {_id.replace('-', ' ', 1)} license."
 for _id, (_what, _name, _versions) in _GNU.items():
     for _v in _versions:
         _key = f"{_id}-{_v}" if "." in _v else f"{_id}-{_v}.0"
         TEMPLATES[_key] = f"This work is licensed under the GNU {_name}, version {_v}."
         TEMPLATES[f"{_key} short"] = f"Licensed under the {_id}v{_v}."
+        TEMPLATES[f"{_key} name"] = f"Licensed under the GNU {_id} v{_v}."
         TEMPLATES[f"{_key} header"] = _GNU_HEADER.format(what=_what, name=_name, version=_v)
 for _id, _name in _CC.items():
     for _v, _scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
@@ -102,11 +106,12 @@ for _file in sorted(files("fanlens.llm").joinpath("licenses").iterdir(), key=lam
 
 #: Words that tell licenses apart, besides those with a digit; nothing may stand between a NAME and the word after it.
 NAMES = {"apache", "mit", "isc", "bsd", "mozilla", "gnu", "cc"}
-VARIANT = re.compile(r".*\d.*|by(-\w+)*|attribution(-\w+)*|lesser|affero")
+VARIANT = re.compile(r".*\d.*|by(-\w+)*|attribution(-\w+)*|lesser|affero|[al]?gpl")
 #: Longer templates are told apart by their wording.
 NOTICE_WORDS = 150
 RUN = 3
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+SPDX = b"spdx-license-identifier:"
+JOINED = {"and", "or", "with"}
 
 
 def _bare(word: str) -> str:
@@ -144,11 +149,30 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+class _Solid(Words):
+    """The words that hold a letter, a digit or a character beyond ASCII. ``all_bounds``: bounds among all
+    words; ``places``: number of each kept word among them."""
+
+    def __init__(self, texts: list[str]):
+        super().__init__(texts, fold=True)
+        telling = np.append(0, np.cumsum(_TELLING[self.data]))
+        self.places = np.flatnonzero(telling[self.ends] > telling[self.starts])
+        self.hashes, self.starts, self.ends = self.hashes[self.places], self.starts[self.places], self.ends[self.places]
+        self.all_bounds, self.bounds = self.bounds, np.searchsorted(self.places, self.bounds)
+
+    def read(self, lo: int, hi: int) -> list[str]:
+        return [_bare(self.data[a:b].tobytes().decode("utf-8", "replace")) for a, b in zip(self.starts[lo:hi], self.ends[lo:hi])]
+
+
+_TELLING = np.array([i >= 128 or chr(i).isalnum() for i in range(256)])
+_SPDX = _Solid([SPDX.decode()]).hashes[0]
+
+
 class _Templates:
     def __init__(self, templates: tuple[tuple[str, str], ...]):
         self.names = [n for n, _ in templates]
-        self.words = [[_bare(w) for w in WORD.findall(t)] for _, t in templates]
-        runs = [Words([t], fold=True).windows(RUN) for _, t in templates]
+        solid = [_Solid([t]) for _, t in templates]
+        self.words, runs = [s.read(0, len(s.hashes)) for s in solid], [s.windows(RUN) for s in solid]
         self.keys = np.concatenate(runs)
         self.owners = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
         order = np.argsort(self.keys, kind="stable")
@@ -176,7 +200,7 @@ class _Templates:
                        for (i, j), (m, n) in zip(pairs, pairs[1:]))
 
     def scan(self, texts: list[str], least: float) -> list[list[tuple[str, float, int, int]]]:
-        words, found = Words(texts, fold=True), [[] for _ in texts]
+        words, found = _Solid(texts), [[] for _ in texts]
         for t, places in self.hits(words.windows(RUN)).items():
             size, done, tried = len(self.words[t]), -1, -1
             for p in places:
@@ -186,7 +210,7 @@ class _Templates:
                 lo, hi = max(int(words.bounds[i]), done, p - size // 2), min(int(words.bounds[i + 1]), p + size + size // 4 + 1)
                 if bisect_left(places, hi) - bisect_left(places, lo) < size // 10:
                     continue
-                own = [_bare(words.data[a:b].tobytes().decode()) for a, b in zip(words.starts[lo:hi], words.ends[lo:hi])]
+                own = words.read(lo, hi)
                 pairs = align(own, self.words[t])
                 if pairs and len(pairs) >= least * size and self.names_it(t, own, pairs):
                     done = lo + pairs[-1][0] + 1
@@ -194,16 +218,33 @@ class _Templates:
                     found[i].append((len(pairs), len(pairs) / size, t, {lo + a for a, _ in pairs}, proof))
                 elif size >= NOTICE_WORDS:  # a copy that begins in the next quarter would have been in sight
                     tried = min(p + size // 4, int(words.bounds[i + 1]))
-        return [self.best(x, int(start)) for x, start in zip(found, words.bounds)]
+        out = [self.best(x) for x in found]
+        for p in np.flatnonzero(words.hashes == _SPDX).tolist():
+            i = int(np.searchsorted(words.bounds, p, side="right")) - 1
+            out[i] += self.identifiers(words, p + 1, int(words.bounds[i + 1]))
+        return [sorted(((n, c, int(words.places[a] - start), int(words.places[b - 1] + 1 - start)) for n, c, a, b in x), key=lambda s: (s[2], s[0]))
+                for x, start in zip(out, words.all_bounds)]
+
+    @staticmethod
+    def identifiers(words: _Solid, at: int, end: int) -> list[tuple[str, float, int, int]]:
+        """The licenses of an SPDX line, such as ``MIT`` or ``(MIT OR Apache-2.0)``, from its word ``at`` on."""
+        out = []
+        while at < end:
+            name = words.data[words.starts[at]:words.ends[at]].tobytes().decode("utf-8", "replace").strip("(),;\"'*/")
+            out.append((name, 1.0, at, at + 1))
+            if at + 2 >= end or words.read(at + 1, at + 2)[0] not in JOINED:
+                break
+            at += 2
+        return out
 
-    def best(self, found: list[tuple], start: int) -> list[tuple[str, float, int, int]]:
+    def best(self, found: list[tuple]) -> list[tuple[str, float, int, int]]:
         """Without those whose telling words mostly belong to a template that explains more words."""
         taken, out = set(), []
         for _, coverage, t, places, proof in sorted(found, key=lambda x: (-x[0], -x[1], x[2])):
             if 2 * len(proof & taken) < len(proof):
                 taken |= places
-                out.append((self.names[t], coverage, min(places) - start, max(places) + 1 - start))
-        return sorted(out, key=lambda s: (s[2], s[0]))
+                out.append((self.names[t], coverage, min(places), max(places) + 1))
+        return out
 
 
 @functools.cache
@@ -214,7 +255,7 @@ def _templates(templates: tuple[tuple[str, str], ...]) -> _Templates:
 def scan(text: Column, templates: dict[str, str] | None = None, least: float = 0.8) -> Column:
     """``array<struct<license, coverage, start, end>>``: every stretch of words (numbered from 0, the end
     exclusive) that covers at least the share ``least`` of a template's words, among them those that tell
-    the license apart, case and outer punctuation aside. NULL and empty texts have none. Templates need three words or more."""
+    the license apart, case and outer punctuation aside; and every license that an SPDX line names, with coverage 1. NULL and empty texts have none. Templates need three words or more."""
     known = tuple((templates or TEMPLATES).items())
 
     @F.arrow_udf("array<struct<license: string, coverage: double, start: int, end: int>>")

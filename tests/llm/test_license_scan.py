@@ -44,6 +44,14 @@ def test_every_template_is_found_as_itself(spark):
     assert names(spark, list(headers.values())) == [[name] for name in headers]
 
 
+def test_common_marks_in_source_files(spark):
+    wrapped = " ".join(f"{w} //" if i % 2 else w for i, w in enumerate(TEMPLATES["MIT text"].split()))
+    cases = {"SPDX-License-Identifier: MIT": ["MIT"], "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */ int x;": ["GPL-2.0-only", "MIT"],
+             "# SPDX-License-Identifier:": [], "Licensed under the GNU GPL v3.": ["GPL-3.0 name"], "Licensed under the GNU LGPL v3.": ["LGPL-3.0 name"],
+             "This project is licensed under the terms of the MIT license.": ["MIT terms"], f"// {wrapped}": ["MIT text"]}
+    assert names(spark, list(cases)) == list(cases.values())
+
+
 def test_words_that_tell_licenses_apart(spark):
     cases = {"Released under the BSD License.": ["BSD"], "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
              "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
