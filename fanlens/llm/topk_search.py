@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fanlens.session import written
+
 BLOCK = 16_384
 STEP = 1024
 LEADERS = 1024
@@ -80,7 +82,8 @@ def search(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id"
     whole = clean.select(F.col(id_col).cast("bigint").alias("id"), F.expr(is_query).alias("query"),
                          F.transform(x, lambda v: F.floor(v * scale)).alias("v"))
     whole = whole.groupBy("id").agg(F.min("v").alias("v"), F.max("query").alias("query"))
-    whole = whole.withColumn("length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double"))))
+    whole = written(whole.withColumn("length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))),
+                    "prepared_vectors")
 
     # A bounded number of the longest vectors gives the rotation and a floor for every query's score.
     leaders = whole.select("id", "v", "length").orderBy(F.desc("length"), "id").limit(LEADERS).toArrow()
