@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from fanlens.llm.bpe import library_encoding, read_ranks
 from fanlens.llm.components import written
-from fanlens.llm.text import chunks
+from fanlens.llm.text import CHUNK, chunks
 
-LINKS = 1 << 20
+LINKS = 1 << 18
 
 
 class Aligner:
@@ -78,7 +78,7 @@ def align_texts(texts: DataFrame, ranks: str, pieces: str) -> DataFrame:
         both = aligner(ranks, pieces)
         for batch in batches:
             at = 0
-            for part in chunks(batch["text"]):
+            for part in chunks(batch["text"], CHUNK // 4):  # tokens and their names take far more room than text
                 found = both.align(part)
                 ends = pa.array(found["ends"].astype(np.int32))
                 links = [pa.ListArray.from_arrays(ends, pa.array(found[c].astype(np.int32))) for c in "ab"]
