@@ -32,7 +32,7 @@ def revenue_by_user(lines: DataFrame, line: str = "line", min_fields: int = 30,
     df = src.select(f.alias("f")).where(F.size("f") >= min_fields)
     user_txt = F.get(F.col("f"), 2)
     amount_txt = F.element_at(F.col("f"), -from_end)
-    out = df.select(F.when(user_txt.rlike("^[0-9]+$"), user_txt.try_cast("bigint")).alias("uid"),
+    out = df.select(F.when(user_txt.rlike(r"^[0-9]+\z"), user_txt.try_cast("bigint")).alias("uid"),
                     F.when(amount_txt.rlike(DECIMAL), amount_txt.try_cast("double")).alias("amount"))
     out = out.where(F.col("uid").isNotNull() & F.col("amount").isNotNull())
     return out.groupBy("uid").agg(F.sum("amount").alias("revenue"))

@@ -179,6 +179,7 @@ def test_raw_export_totals(spark):
     rev = spark.createDataFrame([(line(30, 10),), (line(31, 11),), (line(29, 9),), (line(30, 10) + ",,,",),
                                  *((line(30, 10).replace("1.5", x),) for x in ("-", "1.5d", "0x1p3", "Infinity", "NaN", "1\n"))],
                                 "line string")
+    rev = rev.union(spark.createDataFrame([(line(30, 10).replace("77", "77\n"),)], "line string"))
     got = T.revenue_by_user(rev).collect()
     assert len(got) == 1 and got[0]["uid"] == 77 and close(got[0]["revenue"], 4.5)
 
@@ -198,13 +199,13 @@ def test_vector_cosine_nulls_and_lengths(spark):
 def test_rating_lines_quarantine(spark):
     # Made-up export lines, including every kind of broken line.
     lines = spark.createDataFrame([("1,i1,3.0",), ("1,i1,3.0",), ("1,i1,4.0",), ("2,i1,n/a",), ("",), ("3,i2",),
-                                   ("4,i2,1.0,web",), ("x5,i3,1.0",), ("6,,1.0",), ("7,i4,NaN",), ("8,i5,.5",)],
+                                   ("4,i2,1.0,web",), ("x5,i3,1.0",), ("6,,1.0",), ("7,i4,NaN",), ("8,i5,.5",), ("5\n,i,1.0",)],
                                   "line string")
     parsed = C.parse_rating_lines(lines)
     clean = {(r["user"], r["item"]): r["rating"] for r in C.clean_ratings(parsed).collect()}
     assert clean == {(1, "i1"): 7.0, (8, "i5"): 0.5}
     counts = C.line_counts(parsed).first()
-    assert (counts["valid"], counts["invalid"], counts["repeated"]) == (4, 7, 1)
+    assert (counts["valid"], counts["invalid"], counts["repeated"]) == (4, 8, 1)
 
 
 def test_new_user_labels_ignore_null_buyers(spark):
