@@ -44,12 +44,14 @@ class Aligner:
     def align(self, texts: list[str]) -> dict[str, list | np.ndarray]:
         """Per text: numbers of tokens, groups as text, and ``ends`` for ``a`` and ``b``, the linked ids of all texts."""
         a, b = [], []
-        for text, other in zip(texts, self.model.encode(texts, num_threads=1)):
-            same = text and b"".join(map(self.b_bytes.__getitem__, other)) == b" " + text.encode()
-            a.append(self.encode(" " + text) if same else [])
-            b.append(other if same else [])
-        n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-        a, b = (np.fromiter((i for x in ids for i in x), np.int64, n.sum()) for ids, n in ((a, n_a), (b, n_b)))
+        for text in texts:  # lists of a long text's ids are large: one at a time
+            ids = self.model.encode(text)
+            same = text and b"".join(map(self.b_bytes.__getitem__, ids)) == b" " + text.encode()
+            b.append(np.array(ids if same else [], np.int32))
+            del ids
+            a.append(np.array(self.encode(" " + text) if same else [], np.int32))
+        n_a, n_b = np.array([len(x) for x in a], np.int64), np.array([len(x) for x in b], np.int64)
+        a, b = np.concatenate(a), np.concatenate(b)
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         marks = np.zeros(int(a_ends[-1]) + 1 if len(a) else 1, np.uint8)
         marks[a_ends] = 1
