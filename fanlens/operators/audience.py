@@ -137,31 +137,41 @@ def top_matches(positive: DataFrame, advertisers: DataFrame, influencers: DataFr
         "advertiser", "influencer", "similarity", F.col("rank").cast("int"))
 
 
-def head_tags(profile: DataFrame, t: int) -> DataFrame:
-    """Each account's ``t`` tags with most followers (ties by tag)."""
-    return top_k_per_group(profile, "account", [F.col("fans").desc(), F.col("tag").asc()], t,
-                           "_head").drop("_head")
-
-
-def approximate_matches(adv: DataFrame, inf: DataFrame, k: int = 50, head: int = 10) -> DataFrame:
-    """Approximate top-k without scoring every pair: candidates are pairs sharing one of the
-    ``head`` heaviest tags of both profiles (a much smaller join on tag); every candidate is
-    then scored exactly over its full profiles and the best ``k`` kept."""
-    ha = head_tags(adv, head).select(F.col("account").alias("advertiser"), "tag")
-    hi = head_tags(inf, head).select(F.col("account").alias("influencer"), "tag")
-    cand = ha.join(hi, "tag").select("advertiser", "influencer").distinct()
-    a = adv.select(F.col("account").alias("advertiser"), "tag", F.col("fans").alias("fa"))
-    i = inf.select(F.col("account").alias("influencer"), "tag", F.col("fans").alias("fi"))
-    dots = (cand.join(a, "advertiser").join(i, ["influencer", "tag"])
-            .groupBy("advertiser", "influencer")
-            .agg(F.sum(F.col("fa").cast("double") * F.col("fi")).alias("dot")))
-    na = profile_norms(adv).select(F.col("account").alias("advertiser"), F.col("norm").alias("na"))
-    ni = profile_norms(inf).select(F.col("account").alias("influencer"), F.col("norm").alias("ni"))
-    sim = F.least(F.lit(1.0), F.try_divide(F.col("dot"), F.col("na") * F.col("ni")))
-    scored = dots.join(na, "advertiser").join(ni, "influencer").select(
-        "advertiser", "influencer", sim.alias("similarity"))
+def bounded_matches(adv: DataFrame, inf: DataFrame, k: int = 50, share: float = 0.95) -> DataFrame:
+    """The ``k`` best influencers per advertiser with positive similarity, in the order of :func:`top_matches`,
+    without completing the similarity of pairs that can't be among them.
+
+    An advertiser's heaviest tags, those that make up ``share`` of its squared length, are joined first. The rest of
+    a similarity is at most the product of the lengths that both profiles have left (Cauchy-Schwarz), so a pair is
+    completed only if that could lift it to the advertiser's k-th best so far. Pairs that share light tags only
+    are below ``sqrt(1 - share)``; an advertiser whose k-th best is no higher is scored in full. No match is lost."""
+    by_weight = Window.partitionBy("advertiser").orderBy(F.col("fa").desc(), "tag").rowsBetween(Window.unboundedPreceding, -1)
+    square = F.pow(F.col("fa") / F.col("na"), 2)
+    a = (adv.join(profile_norms(adv), "account").select(F.col("account").alias("advertiser"), "tag", F.col("fans").alias("fa"), F.col("norm").alias("na"))
+         .withColumn("heavy", F.coalesce(F.sum(square).over(by_weight), F.lit(0.0)) < share))
+    a = written(a.withColumn("left", F.sum(F.when(F.col("heavy"), 0.0).otherwise(square)).over(Window.partitionBy("advertiser"))), "advertiser_tags")
+    i = written(inf.join(profile_norms(inf), "account").select(F.col("account").alias("influencer"), "tag", F.col("fans").alias("fi"),
+                                                                F.col("norm").alias("ni")), "influencer_tags")
+    met = F.sum(F.pow(F.col("fi") / F.col("ni"), 2))
+    pairs = (pair_join(a.where("heavy"), i, "tag").groupBy("advertiser", "influencer")
+             .agg(F.sum(F.col("fa").cast("double") * F.col("fi")).alias("dot"), F.max(F.col("na") * F.col("ni")).alias("lengths"),
+                  F.sqrt(F.max("left") * F.greatest(F.lit(0.0), 1 - met)).alias("open"))
+             .withColumn("low", F.col("dot") / F.col("lengths")))
+    pairs = written(pairs, "heavy_tag_pairs")
+    kth = (top_k_per_group(pairs.select("advertiser", "low", "influencer"), "advertiser", [F.col("low").desc(), "influencer"], k)
+           .where(F.col("rank") == k).select("advertiser", F.col("low").alias("least")))
+    # Sums differ in their last digits by the order of their terms, and ranks round to nine places.
+    slack = 1e-8
+    sure = kth.where(F.col("least") > (1 - share) ** 0.5 + slack)
+    hopeful = pairs.join(sure, "advertiser").where(F.col("low") + F.col("open") + slack >= F.col("least"))
+    rest = (hopeful.select("advertiser", "influencer").join(a.where("not heavy").select("advertiser", "tag", "fa"), "advertiser")
+            .join(i.select("influencer", "tag", "fi"), ["influencer", "tag"]).groupBy("advertiser", "influencer")
+            .agg(F.sum(F.col("fa").cast("double") * F.col("fi")).alias("more")))
+    completed = hopeful.join(rest, ["advertiser", "influencer"], "left").select(
+        "advertiser", "influencer", F.least(F.lit(1.0), (F.col("dot") + F.coalesce("more", F.lit(0.0))) / F.col("lengths")).alias("similarity"))
+    in_full = positive_similarities(adv.join(sure.select(F.col("advertiser").alias("account")), "account", "left_anti"), inf)
     order = [F.round("similarity", 9).desc(), F.col("influencer").asc()]
-    return top_k_per_group(scored, "advertiser", order, k).select(
+    return top_k_per_group(completed.unionByName(in_full), "advertiser", order, k).select(
         "advertiser", "influencer", "similarity", F.col("rank").cast("int"))
 
 

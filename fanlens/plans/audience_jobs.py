@@ -142,11 +142,12 @@ def top_influencer_matches(spark: SparkSession, data_dir: str, k: int = 50,
     return top
 
 
-def approx_influencer_matches(spark: SparkSession, data_dir: str, k: int = 50, head: int = 10) -> DataFrame:
-    """Approximate top ``k`` influencers per advertiser, scoring only pairs that share one of
-    the ``head`` heaviest tags of both profiles (exact similarity for every returned pair)."""
+def approx_influencer_matches(spark: SparkSession, data_dir: str, k: int = 50, share: float = 0.95) -> DataFrame:
+    """Top ``k`` influencers per advertiser where scoring every pair is too costly: pairs that can't be among them
+    are given up after the advertiser's heaviest tags (``share`` of its profile). Pairs without a common tag are
+    left out."""
     adv, inf, _, _ = _matching_inputs(spark, data_dir, "approx_influencer_matches")
-    return A.approximate_matches(adv, inf, k, head)
+    return A.bounded_matches(adv, inf, k, share)
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str, list_dt: str = FOLLOW_SNAPSHOT,
