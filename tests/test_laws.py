@@ -62,6 +62,16 @@ def test_approx_influencer_matches_recall(spark, sf001):
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 50 for v in per.values())
 
 
+def test_quantile_buckets_split_at_their_ranks(spark, sf001):
+    """The smallest value of bucket b of n has a rank within the relative error (0.1) of b / n; ties share a range of ranks."""
+    df = rfm_jobs.quantile_rfm_scores(spark, sf001).toPandas()
+    for col, n in (("r", 5), ("m", 5)):
+        least = df.groupby(f"{col}_bucket")[col].min()
+        assert list(least.index) == list(range(n))
+        for b in range(1, n):
+            assert (df[col] < least[b]).mean() - 0.1 <= b / n <= (df[col] <= least[b]).mean() + 0.1
+
+
 def test_quantile_buckets_are_monotone(spark, sf001):
     df = rfm_jobs.quantile_rfm_scores(spark, sf001).toPandas()
     assert len(df) == df.uid.nunique()
