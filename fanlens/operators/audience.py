@@ -106,15 +106,6 @@ def all_pairs(advertisers: DataFrame, influencers: DataFrame) -> DataFrame:
         influencers.select(F.col("uid").alias("influencer")))
 
 
-def audience_similarity(adv: DataFrame, inf: DataFrame, advertisers: DataFrame,
-                        influencers: DataFrame) -> DataFrame:
-    """Similarity of every advertiser-influencer pair (zero when no tag is shared)."""
-    pos = positive_similarities(adv, inf)
-    return (all_pairs(advertisers, influencers).join(pos, ["advertiser", "influencer"], "left")
-            .select("advertiser", "influencer",
-                    F.coalesce(F.col("similarity"), F.lit(0.0)).alias("similarity")))
-
-
 def top_matches(positive: DataFrame, advertisers: DataFrame, influencers: DataFrame,
                 k: int = 50) -> DataFrame:
     """The ``k`` best influencers per advertiser by similarity rounded to 9 places (ties by

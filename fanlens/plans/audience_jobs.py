@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fanlens.operators import audience as A
 from fanlens.operators.blocked import blocked_recommendations
+from fanlens.operators.profile_product import profile_cosines
 from fanlens.operators.ratings import item_cosine
 from fanlens.plans.rfm_jobs import rule_segment_labels
 from fanlens.session import job_dir, save_table, written
@@ -120,7 +121,7 @@ def audience_match(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Cosine similarity of every advertiser and influencer audience profile, zero-overlap and
     self pairs included; written as the pair table."""
     adv, inf, advertisers, kols = _matching_inputs(spark, data_dir, "audience_match")
-    pairs = A.audience_similarity(adv, inf, advertisers, kols)
+    pairs = profile_cosines(adv, inf, advertisers, kols)
     return save_table(pairs, f"{job_dir(spark, 'audience_match', out_dir, data_dir)}/table")
 
 

@@ -14,6 +14,7 @@ from fanlens.operators import ratings as C
 from fanlens.operators import rfm as R
 from fanlens.operators import segments as S
 from fanlens.operators import totals as T
+from fanlens.operators.profile_product import profile_cosines
 from fanlens.operators.stats import order_statistics, piecewise_scale, sorted_index
 from fanlens.operators.vectors import all_vector_pairs, vector_cosine
 from fanlens.sources.text import read_daily_files, read_delimited
@@ -121,7 +122,7 @@ def test_audience_profile_and_similarity(spark):
                                 "account bigint, tag string, fans bigint")
     ids_a = spark.createDataFrame([(1,)], "uid bigint")
     ids_i = spark.createDataFrame([(2,), (3,), (4,)], "uid bigint")
-    sims = {r["influencer"]: r["similarity"] for r in A.audience_similarity(adv, inf, ids_a, ids_i).collect()}
+    sims = {r["influencer"]: r["similarity"] for r in profile_cosines(adv, inf, ids_a, ids_i).collect()}
     assert close(sims[2], 1.0) and close(sims[3], 0.6) and sims[4] == 0.0
     top = A.top_matches(A.positive_similarities(adv, inf), ids_a, ids_i, k=3).orderBy("rank").collect()
     assert [r["influencer"] for r in top] == [2, 3, 4]

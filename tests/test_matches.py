@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fanlens.operators.audience import bounded_matches, positive_similarities, top_k_per_group
+from fanlens.operators.profile_product import profile_cosines
 
 
 @pytest.mark.parametrize("tags,k", [(12, 5), (12, 80), (300, 5)], ids=["alike", "fewer than k", "few common tags"])
@@ -24,3 +25,21 @@ def test_equals_ranking_all_positive_pairs(spark, tags, k):
     assert got.keys() == want.keys()
     for place, row in want.items():
         assert got[place].influencer == row.influencer and got[place].similarity == pytest.approx(row.similarity, rel=1e-12)
+
+
+@pytest.mark.parametrize("block", [1024, 4])
+def test_every_pair_has_its_cosine_or_zero(spark, block):
+    pick = random.Random(block)
+    held = {a: {f"tag{t}": pick.randint(1, 900) for t in pick.sample(range(40), pick.randint(1, 4))} for a in range(30)}
+    rows = [(a, t, n) for a, tags in held.items() for t, n in tags.items()]
+    profiles = spark.createDataFrame(rows, "account bigint, tag string, fans bigint")
+    left, right = range(0, 13), range(9, 33)  # 9 to 12 are on both lists, 30 to 32 have no profile
+    lists = [spark.createDataFrame([(a,) for a in ids], "uid bigint") for ids in (left, right)]
+    parts = [profiles.join(ids.withColumnRenamed("uid", "account"), "account") for ids in lists]
+    got = profile_cosines(*parts, *lists, block_accounts=block).collect()
+    assert len(got) == len(left) * len(right)
+    length = {a: sum(n * n for n in tags.values()) ** 0.5 for a, tags in held.items()}
+    for a, b, similarity in got:
+        dot = sum(n * held.get(b, {}).get(t, 0) for t, n in held[a].items())
+        assert similarity == pytest.approx(dot / (length[a] * length[b]) if dot else 0, rel=1e-12)
+    assert profile_cosines(*parts, lists[0].limit(0), lists[1]).collect() == []
