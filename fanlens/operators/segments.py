@@ -201,13 +201,10 @@ def save_model(model, archive_path: str | None, current_path: str) -> str:
 
 
 def load_model(path: str):
-    """Load a saved bisecting or plain k-means model."""
-    from pyspark.ml.clustering import BisectingKMeansModel, KMeansModel
+    """Load a saved bisecting or plain k-means model; its metadata says which one it is."""
+    from pyspark.ml.util import DefaultParamsReader
 
-    try:
-        return BisectingKMeansModel.load(path)
-    except Exception:
-        return KMeansModel.load(path)
+    return DefaultParamsReader.loadParamsInstance(path, SparkSession.getActiveSession())
 
 
 def cluster_centers(model, spark: SparkSession) -> DataFrame:

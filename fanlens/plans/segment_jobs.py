@@ -7,7 +7,9 @@ checkpointed first because every fit iterates over them."""
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from fanlens.sources.text import read_libsvm, write_delimited, write_libsvm
 from fanlens.sources.outputs import path_exists, write_text_file
 
 SEED = 17
+FITS_AT_ONCE = 4
 
 
 def _today(run_day):
@@ -108,14 +111,23 @@ def kmeans_segment_report(spark: SparkSession, data_dir: str, k: int = 8, max_it
 
 def segment_k_sweep(spark: SparkSession, data_dir: str, kmeans_ks=range(3, 9), bisecting_ks=range(3, 11),
                     max_iter: int = 20, seed: int = SEED, since: str = SINCE, as_of: str = AS_OF) -> DataFrame:
-    """Elbow curve: non-empty clusters and total cost for each k and both algorithms."""
+    """Elbow curve: non-empty clusters and total cost for each k and both algorithms.
+
+    The fits are many small jobs in a row, so ``FITS_AT_ONCE`` of them run side by side, each in a scheduler
+    pool of its own: with ``spark.scheduler.mode`` FAIR they share the cluster evenly."""
     points = _points(monthly_features(spark, data_dir, since, as_of))
-    rows = []
-    for algorithm, ks, fit in (("kmeans", kmeans_ks, S.fit_kmeans), ("bisecting", bisecting_ks, S.fit_bisecting)):
-        for k in ks:
-            rep = S.cluster_report(fit(points, k, max_iter, seed), points)
-            r = rep.agg(F.count(F.lit(1)).alias("clusters"), F.max("wssse").alias("wssse")).first()
-            rows.append((algorithm, int(k), int(r["clusters"]), float(r["wssse"] or 0.0)))
+
+    def fitted(algorithm: str, k: int) -> tuple:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"{algorithm}-{k}")
+        fit = S.fit_kmeans if algorithm == "kmeans" else S.fit_bisecting
+        report = S.cluster_report(fit(points, k, max_iter, seed), points)
+        clusters, wssse = report.agg(F.count(F.lit(1)), F.max("wssse")).first()
+        return algorithm, int(k), int(clusters), float(wssse or 0.0)
+
+    wanted = [("kmeans", k) for k in kmeans_ks] + [("bisecting", k) for k in bisecting_ks]
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(fitted), *w) for w in wanted]
+        rows = [fit.result() for fit in started]
     return spark.createDataFrame(rows, "algorithm string, k int, clusters int, wssse double")
 
 

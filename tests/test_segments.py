@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
-from fanlens.operators.segments import CLUSTER_COLORS
+from fanlens.operators import segments
+from fanlens.operators.segments import CLUSTER_COLORS, SEGMENT_NAMES
 from fanlens.plans import rfm_jobs, segment_jobs
 
 
@@ -61,3 +63,55 @@ def test_refresh_holds_buyers_and_entry_users(spark, small, users, out_dir):
     assert current.index.is_unique and set(current.index) == set(users.index) | entry
     assert (current.loc[daily.index, "segment"] == daily.segment).all()
     assert (current.loc[sorted(entry - set(users.index)), "segment"] == "entry").all()
+
+
+def test_sweep_costs_are_those_of_its_models(spark, small, users, monkeypatch):
+    models = {}
+    for algorithm in ("kmeans", "bisecting"):
+        def fit(points, k, *args, name=algorithm, real=getattr(segments, f"fit_{algorithm}")):
+            return models.setdefault((name, k), real(points, k, *args))
+        monkeypatch.setattr(segments, f"fit_{algorithm}", fit)
+    sweep = segment_jobs.segment_k_sweep(spark, small, kmeans_ks=[3, 5], bisecting_ks=[4]).collect()
+    assert [(r.algorithm, r.k) for r in sweep] == [("kmeans", 3), ("kmeans", 5), ("bisecting", 4)]
+    points = users[["r_scaled", "log_f", "log_m"]].drop_duplicates().to_numpy()
+    for row in sweep:
+        model = models[row.algorithm, row.k]
+        own = np.array([model.predict(Vectors.dense(p)) for p in points])
+        centres = np.array(model.clusterCenters())
+        assert row.clusters == len(set(own))
+        assert np.isclose(row.wssse, ((points - centres[own]) ** 2).sum())
+
+
+def test_daily_labels_name_centres_by_the_cut_offs(spark, small, users, out_dir):
+    labels = segment_jobs.daily_segment_labels(spark, small, model_out_dir=f"{out_dir}/model", out_dir=f"{out_dir}/daily").toPandas()
+    assert sorted(labels.uid) == users.index.tolist()
+    n = len(users)
+    cuts = {"r": users.r_scaled.mean(), "f": round(np.sort(users.log_f)[n // 4 * 3], 2), "m": round(np.sort(users.log_m)[n // 2], 2)}
+    for row in labels.drop_duplicates("cluster").itertuples():
+        high = "".join(str(int(round(getattr(row, f"center_{c}"), 2) >= cuts[c])) for c in "rfm")
+        assert (row.segment, row.lifecycle) == SEGMENT_NAMES[high]
+    model = segments.load_model(f"{out_dir}/model/current")
+    centres = np.array(model.clusterCenters())[labels.cluster]
+    assert np.allclose(labels[["center_r", "center_f", "center_m"]], centres)
+    assert [model.predict(Vectors.dense(p)) for p in labels[["r_scaled", "log_f", "log_m"]].to_numpy()] == labels.cluster.tolist()
+
+
+def test_label_audit_nests_every_order_of_each_user(spark, small, users, out_dir):
+    audit = segment_jobs.segment_label_audit(spark, small, model_out_dir=out_dir).collect()
+    orders = rfm_jobs.report_orders(spark, small, None).toPandas()
+    assert sorted(r.uid for r in audit) == users.index[:10].tolist()
+    for row in audit:
+        own = orders[orders.uid == row.uid]
+        assert [tuple(o) for o in row.orders] == sorted(zip(own.order_date, own.amount))
+
+
+def test_tree_error_counts_wrong_predictions(spark):
+    rows = [(float(x > 4), Vectors.dense(float(x), 0.0, 0.0)) for x in range(10)]
+    points = spark.createDataFrame(rows, ["label", "features"])
+    tree = segments.fit_segment_tree(points)
+    held = spark.createDataFrame([(1.0, Vectors.dense(9.0, 0.0, 0.0)), (1.0, Vectors.dense(1.0, 0.0, 0.0)),
+                                  (0.0, Vectors.dense(0.0, 0.0, 0.0)), (2.0, Vectors.dense(8.0, 0.0, 0.0))], ["label", "features"])
+    assert tuple(segments.tree_error(tree, held).first()) == (4, 2, 0.5)
+    assert tuple(segments.tree_error(tree, held.limit(0)).first()) == (0, 0, None)
+    rules = "\n".join(segments.tree_rules(tree))
+    assert "feature 0 <= 4.5" in rules and "Predict: 0.0" in rules and "Predict: 1.0" in rules
