@@ -139,6 +139,12 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 
 
 def judged_pages(spark: SparkSession, data_dir: str, rules: dict[str, str] | None = None) -> DataFrame:
-    """Whether each page may be used, by the rules for its host and path."""
-    judged = url_filter.judge(F.col("url"), url_filter.publish(spark, URL_RULES if rules is None else rules))
-    return _table(spark, data_dir, "pages").select("page_id", judged.alias("j")).select("page_id", "j.*")
+    """Whether each page may be used, by the rules for its host and path. Where none fits, pages of hosts with
+    unwanted words in their names are blocked; ``listed`` is the host that was."""
+    pages = _table(spark, data_dir, "pages")
+    fixed = url_filter.publish(spark, URL_RULES if rules is None else rules)
+    hosts = url_filter.publish(spark, url_filter.unwanted_hosts(pages))
+    judged = pages.select("page_id", url_filter.judge(F.col("url"), fixed).alias("j"), url_filter.judge(F.col("url"), hosts).alias("l"))
+    open_ = F.col("j.rule").isNull()
+    return judged.select("page_id", "j.host", "j.path", "j.rule", F.when(open_, F.col("l.verdict")).otherwise(F.col("j.verdict")).alias("verdict"),
+                         F.when(open_, F.col("l.rule")).alias("listed"))

@@ -8,8 +8,6 @@ the stored string is the same, so that equal digests of different rules do no ha
 from __future__ import annotations
 
 import functools
-import os
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -17,9 +15,24 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import SparkFiles
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanlens.session import run_dir, written
+
+#: Largest list that is sent to the executors.
+MOST_BYTES = 64 << 20
+SIGN = np.uint64(1 << 63)
+#: Words in the names of sites that training data leaves out: adult content, gambling, medicine sold without
+#: prescription, advertising and tracking, spam, pirated copies.
+UNWANTED = (
+    "adult", "escort", "escorts", "nude", "porn", "porno", "sex", "xxx",
+    "bet", "bets", "betting", "bingo", "casino", "casinos", "gambling", "jackpot", "poker", "roulette", "slots",
+    "cialis", "pharma", "pharmacy", "pills", "steroids", "viagra",
+    "ads", "adserver", "adservice", "banners", "clicks", "popunder", "popups", "tracker", "tracking",
+    "linkfarm", "phishing", "spam",
+    "cracked", "keygen", "torrent", "torrents", "warez",
+)
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -35,24 +48,54 @@ def _digest(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"))
 
 
-def publish(spark: SparkSession, rules: dict[str, str], digest=_digest) -> Rules:
-    """Store ``rules``, ``host/path prefix`` -> ``allow`` or ``block``, for all executors. The list has
-    to fit the driver's memory and each machine's disk."""
-    if bad := [r for r, v in rules.items() if "/" not in r or v not in ("allow", "block")]:
-        raise ValueError(f"not a rule: {bad[0]}")
-    order = sorted(rules, key=lambda r: (digest(r), r))
-    texts = [(rules[r][0] + r).encode() for r in order]
-    ends = np.cumsum([len(rules), *map(len, texts)], dtype=np.uint64)
-    folder = os.path.realpath(tempfile.mkdtemp(prefix="url-rules-"))
+def publish(spark: SparkSession, rules: dict[str, str] | DataFrame, digest=_digest, most_bytes: int = MOST_BYTES) -> Rules:
+    """Store ``rules``, ``host/path prefix`` -> ``allow`` or ``block``, for all executors. A table of rules has the
+    columns ``rule`` and ``verdict``; of a rule with both verdicts, ``block`` counts.
+
+    Spark sorts the list. It is sent to every executor, so one of more than ``most_bytes`` raises ValueError."""
+    if isinstance(rules, dict):
+        rules = spark.createDataFrame(list(rules.items()), "rule string, verdict string")
+    rules = written(rules.groupBy("rule").agg(F.max("verdict").alias("verdict"), F.min("verdict").alias("other")), "url_rules")
+    valid = F.contains("rule", F.lit("/")) & F.col("verdict").isin("allow", "block") & F.col("other").isin("allow", "block")
+    if bad := rules.where(~F.coalesce(valid, F.lit(False))).first():
+        raise ValueError(f"not a rule: {bad.rule}, {bad.verdict}")
+    size = rules.agg(F.sum(F.octet_length("rule") + 17)).first()[0] or 0
+    if size > most_bytes:
+        raise ValueError(f"the list takes {size} bytes, more than {most_bytes}")
+
+    @F.arrow_udf("bigint")
+    def key(col: pa.Array) -> pa.Array:  # the highest bit is flipped: signed order is then that of the digests
+        return pa.array((np.array([digest(r) for r in col.to_pylist()], np.uint64) ^ SIGN).view(np.int64))
+
+    listed = rules.select(key.asNondeterministic()("rule").alias("key"), "rule", "verdict").orderBy("key", "rule").toArrow()
+    keys = listed["key"].to_numpy().view(np.uint64) ^ SIGN
+    order = listed["rule"].to_pylist()
+    texts = [(v[0] + r).encode() for r, v in zip(order, listed["verdict"].to_pylist())]
+    ends = np.cumsum([len(texts), *map(len, texts)], dtype=np.uint64)
+    data = np.array([len(texts)], np.uint64).tobytes() + keys.tobytes() + ends.tobytes() + b"".join(texts)
     name = f"url-rules-{uuid.uuid4().hex}"
-    with open(os.path.join(folder, name), "wb") as out:
-        out.write(np.array([len(rules)], np.uint64).tobytes())
-        out.write(np.array([digest(r) for r in order], np.uint64).tobytes() + ends.tobytes() + b"".join(texts))
-    spark.sparkContext.addFile(os.path.join(folder, name))
-    shapes = {(r.partition("/")[0].count(".") + 1, len(r) - r.index("/")) for r in rules}
+    path = f"{run_dir(spark, 'url_rules')}/{name}"
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
+    for at in range(0, len(data), 1 << 20):
+        out.write(bytearray(data[at:at + (1 << 20)]))
+    out.close()
+    spark.sparkContext.addFile(path)
+    shapes = {(r.partition("/")[0].count(".") + 1, len(r) - r.index("/")) for r in order}
     return Rules(name, tuple(sorted(shapes)))
 
 
+def unwanted_hosts(urls: DataFrame, words: tuple[str, ...] = UNWANTED, url_col: str = "url") -> DataFrame:
+    """A list for :func:`publish` that blocks every host of ``urls`` with one of ``words`` in its name. Only whole
+    words count, parted by dots and hyphens: ``bet`` is in ``my-bet.example``, not in ``better.example``. NULL and
+    relative URLs have no host."""
+    rest = F.regexp_extract(url_col, r"(?s)^.*?://([^/?#]*)", 1)
+    host = F.translate(rest, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    hosts = urls.select(host.alias("host")).where("host <> ''").distinct()
+    named = F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, words)).cast("array<string>"))
+    return hosts.where(named).select(F.concat("host", F.lit("/")).alias("rule"), F.lit("block").alias("verdict"))
+
+
 class _Stored:
     def __init__(self, path: str):
         data = np.memmap(path, np.uint8, "r")

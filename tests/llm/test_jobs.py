@@ -72,10 +72,12 @@ def test_held_out_quarter(spark):
 
 def test_page_verdicts(spark, tmp_path):
     urls = [None, "no host", "https://a.example.org/es/1", "http://EXAMPLE.org/en/17?x=/", "https://example.org/fr/", "http://b.com/de/#x", "http://b.com/fr/2",
-            "http://b.com/it/", "https://notexample.org/es/", "http://com/de"]
+            "http://b.com/it/", "https://notexample.org/es/", "http://com/de", "http://a.Casino.net/x", "http://casino.org/", "http://casino.com/fr/", "http://casino.com/it/"]
     spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string").write.parquet(f"{tmp_path}/pages.parquet")
     got, _ = by_id(jobs.judged_pages(spark, str(tmp_path)))
-    assert got == {i: plain_verdict(u, jobs.URL_RULES) for i, u in enumerate(urls)}
+    listed = {10: "a.casino.net/", 13: "casino.com/"}  # the fixed rules decide about the two between
+    want = {i: plain_verdict(u, jobs.URL_RULES) for i, u in enumerate(urls)}
+    assert got == {i: (*w[:3], "block" if i in listed else w[3], listed.get(i)) for i, w in want.items()}
     assert [got[i][3] for i in (2, 3, 4, 5, 6, 8)] == ["block", "block", "allow", "block", "allow", "allow"]
 
 

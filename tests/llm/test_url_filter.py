@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fanlens.llm.url_filter import judge, parts, publish
+from fanlens.llm.url_filter import judge, parts, publish, unwanted_hosts
 
 
 def plain(url, rules):
@@ -34,3 +34,20 @@ def test_no_rules_no_rows_and_bad_rules(spark):
     assert df.limit(0).select(judge(F.col("url"), none)).collect() == []
     with pytest.raises(ValueError):
         publish(spark, {"x.y": "allow"})
+    with pytest.raises(ValueError):
+        publish(spark, {"x.y/": None})
+    with pytest.raises(ValueError, match="more than 40"):
+        publish(spark, {"x.y/": "allow", "x.z/": "block"}, most_bytes=40)
+
+
+def test_a_table_of_rules_with_repeats(spark):
+    table = spark.createDataFrame([("x.y/", "allow"), ("x.y/", "block"), ("x.y/a", "allow"), ("x.y/a", "allow")], "rule string, verdict string")
+    urls = spark.createDataFrame([("http://x.y/b",), ("http://x.y/ab",)], "url string")
+    assert [r.j.verdict for r in urls.select(judge(F.col("url"), publish(spark, table)).alias("j")).collect()] == ["block", "allow"]
+
+
+def test_unwanted_hosts_by_whole_words(spark):
+    urls = [None, "", "casino", "http://", "http://Casino.Example/a", "https://casino.example/b?x", "http://my-bet.example", "http://better.example/bet",
+            "a://b.c/://poker.d", "http://essex.example/sex"]
+    found = unwanted_hosts(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
+    assert sorted(map(tuple, found)) == [("casino.example/", "block"), ("my-bet.example/", "block")]
