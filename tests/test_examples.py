@@ -158,6 +158,10 @@ def test_recommendations_example(spark):
     assert [x["item"] for x in unseen] == ["c"]
     by_user = {x["item"]: x["score"] for x in C.recommend_by_user(C.user_euclidean(r), r).where("user = 1").collect()}
     assert close(by_user["c"], 3.736068) and close(by_user["a"], 2.472136) and close(by_user["b"], 1.618034)
+    # The bound counts a neighbour once for every shared item, so it is never below the true number.
+    assert {x["user"]: x["rows"] for x in C.most_neighbours(r).collect()} == {1: 3, 2: 4, 3: 3, 4: 0}
+    fused = C.recommend_by_user(C.user_euclidean(r), r, neighbours=C.most_neighbours(r)).where("user = 1").collect()
+    assert {x["item"]: x["score"] for x in fused} == pytest.approx(by_user)
 
 
 def test_one_user_against_all(spark):
@@ -247,6 +251,9 @@ def test_pair_join_spreads_a_key_with_many_pairs(spark):
     tasks = got.where("k = 1").groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) == 8 and max(r["count"] for r in tasks) < 30_000
     assert sorted(map(tuple, pair_join(left, right, "k").collect())) == sorted(map(tuple, want.collect()))
+    sizes = spark.createDataFrame([(1, 900), (2, 5000), (7, 4000)], "k bigint, rows bigint")  # bounds above the true counts
+    bounded = pair_join(left, right, "k", 1000, right_sizes=sizes)
+    assert sorted(map(tuple, bounded.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_all_vector_pairs_across_blocks(spark):
