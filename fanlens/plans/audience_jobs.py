@@ -165,7 +165,7 @@ def candidate_pairs(spark: SparkSession, data_dir: str, list_dt: str = FOLLOW_SN
 def match_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and coverage of the advertiser-influencer similarity table."""
     adv, inf, advertisers, kols = _matching_inputs(spark, data_dir, "match_pair_stats")
-    return A.pair_stats(A.positive_similarities(adv, inf), advertisers, kols)
+    return A.pair_stats(profile_cosines(adv, inf, advertisers, kols), advertisers, kols)
 
 
 def account_follower_counts(spark: SparkSession, data_dir: str, follow_dt: str = FOLLOW_SNAPSHOT) -> DataFrame:
