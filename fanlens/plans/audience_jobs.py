@@ -147,8 +147,8 @@ def approx_influencer_matches(spark: SparkSession, data_dir: str, k: int = 50, s
     """Top ``k`` influencers per advertiser where scoring every pair is too costly: pairs that can't be among them
     are given up after the advertiser's heaviest tags (``share`` of its profile). Pairs without a common tag are
     left out."""
-    adv, inf, _, _ = _matching_inputs(spark, data_dir, "approx_influencer_matches")
-    return A.bounded_matches(adv, inf, k, share)
+    adv, inf, advertisers, kols = _matching_inputs(spark, data_dir, "approx_influencer_matches")
+    return best_profile_matches(adv, inf, advertisers, kols, k, share).where("similarity > 0")
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str, list_dt: str = FOLLOW_SNAPSHOT,
