@@ -266,6 +266,14 @@ def test_all_vector_pairs_across_blocks(spark):
         assert close(r.dot, dot) and close(r.norm_a, na ** 0.5) and close(r.norm_b, nb ** 0.5) and close(r.cosine, dot / (na * nb) ** 0.5)
 
 
+def test_vector_pairs_are_dealt_to_few_cells(spark):
+    df = spark.range(3000).selectExpr("id AS vec_id", "CASE WHEN id = 7 THEN NULL ELSE array(double(id), 1D) END AS embedding")
+    pairs = all_vector_pairs(df)
+    cores = spark.sparkContext.defaultParallelism
+    assert pairs.rdd.getNumPartitions() < 4 * cores + 8
+    assert pairs.selectExpr("count(*)", "count(dot)", "count_if(vec_a < vec_b)").first()[:] == (3000 * 2999 // 2, 2999 * 2998 // 2, 3000 * 2999 // 2)
+
+
 def test_delimited_text_drops_or_reports_bad_lines(spark, tmp_path):
     schema = types.StructType([types.StructField("a", types.LongType()), types.StructField("b", types.LongType())])
     (tmp_path / "20260101_x").write_text("1\t2\nx\t2\n1\n1\t2\t3\n4\t5\n")
