@@ -20,6 +20,9 @@ from fanlens.operators.skew import pair_join
 from fanlens.operators.stats import sorted_index
 from fanlens.session import written
 
+#: Follower edges whose tags one task sums up; adaptive execution would give it as many as fit by their size on disk.
+EDGES_PER_TASK = 500_000
+
 
 def snapshot_tags(user_tags: DataFrame, dt: str = "working") -> DataFrame:
     """Distinct tag-list rows of one snapshot, hash-partitioned by ``uid``."""
@@ -55,8 +58,11 @@ def audience_tag_scores(accounts: DataFrame, edges: DataFrame, entries: DataFram
 
 def audience_profile(edges: DataFrame, entries: DataFrame) -> DataFrame:
     """``account, tag, score_sum, fans`` for every followed account: score sum and number of
-    follower entries per tag (no threshold)."""
-    return (audience_entries(edges, entries).groupBy("account", "tag")
+    follower entries per tag (no threshold).
+
+    A task keeps a sum per account and tag of its followers, so followers are dealt into more tasks as edges grow."""
+    tasks = max(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(edges.count() / EDGES_PER_TASK))
+    return (audience_entries(edges.repartition(tasks, "fans_uid"), entries.repartition(tasks, "uid")).groupBy("account", "tag")
             .agg(F.sum("score").cast("bigint").alias("score_sum"),
                  F.count(F.lit(1)).alias("fans")))
 
