@@ -22,12 +22,20 @@ from fanlens.session import written
 
 #: Follower edges whose tags one task sums up; adaptive execution would give it as many as fit by their size on disk.
 EDGES_PER_TASK = 500_000
+#: Tag lists that one task takes apart; a list has about ten entries.
+LISTS_PER_TASK = 100_000
+
+
+def dealt_by_user(rows: DataFrame, user: str, rows_per_task: int) -> DataFrame:
+    """``rows`` hash-partitioned by ``user``, with more tasks as rows grow. Ids take little room on disk, by which adaptive
+    execution sizes tasks, but each takes a hundred bytes in a task that groups them."""
+    tasks = math.ceil(rows.count() / rows_per_task)
+    return rows.repartition(tasks, user) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows.repartition(user)
 
 
 def snapshot_tags(user_tags: DataFrame, dt: str = "working") -> DataFrame:
     """Distinct tag-list rows of one snapshot, hash-partitioned by ``uid``."""
-    return (user_tags.where(F.col("dt") == dt).select("uid", "tags")
-            .repartition("uid").distinct())
+    return dealt_by_user(user_tags.where(F.col("dt") == dt).select("uid", "tags"), "uid", LISTS_PER_TASK).distinct()
 
 
 def explode_tags(tag_rows: DataFrame, drop_digits: int = 0) -> DataFrame:
@@ -38,8 +46,7 @@ def explode_tags(tag_rows: DataFrame, drop_digits: int = 0) -> DataFrame:
 
 def follower_edges(follows: DataFrame, dt: str = "20260131") -> DataFrame:
     """Distinct ``(fans_uid, atten_uid)`` edges of one snapshot, partitioned by follower."""
-    return (follows.where(F.col("dt") == dt).select("fans_uid", "atten_uid")
-            .repartition("fans_uid").distinct())
+    return dealt_by_user(follows.where(F.col("dt") == dt).select("fans_uid", "atten_uid"), "fans_uid", EDGES_PER_TASK).distinct()
 
 
 def audience_entries(edges: DataFrame, entries: DataFrame) -> DataFrame:
@@ -61,6 +68,7 @@ def audience_profile(edges: DataFrame, entries: DataFrame) -> DataFrame:
     follower entries per tag (no threshold).
 
     A task keeps a sum per account and tag of its followers, so followers are dealt into more tasks as edges grow."""
+    edges = written(edges, "follower_edges")
     tasks = max(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(edges.count() / EDGES_PER_TASK))
     return (audience_entries(edges.repartition(tasks, "fans_uid"), entries.repartition(tasks, "uid")).groupBy("account", "tag")
             .agg(F.sum("score").cast("bigint").alias("score_sum"),
