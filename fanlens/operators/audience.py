@@ -206,9 +206,11 @@ def encode_tags(entries: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def follower_counts(follows: DataFrame, dt: str = "20260131") -> DataFrame:
-    """``account, followers, edges``: exact distinct followers and edge rows per account."""
-    return (follows.where(F.col("dt") == dt).groupBy(F.col("atten_uid").alias("account"))
-            .agg(F.count_distinct("fans_uid").alias("followers"), F.count(F.lit(1)).alias("edges")))
+    """``account, followers, edges``: exact distinct followers and edge rows per account. Copies of an edge meet in the
+    task of its follower, so only counts per account are shuffled after that."""
+    edges = dealt_by_user(follows.where(F.col("dt") == dt).select("fans_uid", "atten_uid"), "fans_uid", EDGES_PER_TASK)
+    return (edges.groupBy("fans_uid", "atten_uid").agg(F.count(F.lit(1)).alias("n")).groupBy(F.col("atten_uid").alias("account"))
+            .agg(F.count("fans_uid").alias("followers"), F.sum("n").alias("edges")))
 
 
 def approx_follower_counts(follows: DataFrame, rsd: float = 0.01) -> DataFrame:

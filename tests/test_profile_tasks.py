@@ -23,6 +23,14 @@ def test_edges_are_told_apart_in_more_tasks_as_they_grow(spark, monkeypatch):
     assert ", 100), REPARTITION_BY_NUM" in plan_of(edges) and edges.count() == 500
 
 
+def test_followers_are_counted_in_more_tasks_as_edges_grow(spark, monkeypatch):
+    monkeypatch.setattr(A, "EDGES_PER_TASK", 10)
+    follows = spark.range(1000).selectExpr("id % 500 AS fans_uid", "id % 2 AS atten_uid", "'20260131' AS dt")
+    counts = A.follower_counts(follows)
+    assert ", 100), REPARTITION_BY_NUM" in plan_of(counts)
+    assert {tuple(r) for r in counts.collect()} == {(0, 250, 500), (1, 250, 500)}
+
+
 def test_tag_lists_are_dealt_into_more_tasks_as_they_grow(spark, monkeypatch):
     monkeypatch.setattr(A, "LISTS_PER_TASK", 10)
     lists = A.snapshot_tags(spark.range(1000).selectExpr("id % 500 AS uid", "'a:1,b:2' AS tags", "'working' AS dt"))
