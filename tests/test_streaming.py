@@ -29,3 +29,15 @@ def test_a_repeated_batch_replaces_its_partition(spark, tmp_path):
         write_partitions(spark.createDataFrame([(n, batch_id), (1, batch_id)], schema), path, "batch_id")
     rows = read_partitions(spark, path, schema, "batch_id").groupBy("batch_id").sum("n").collect()
     assert dict(map(tuple, rows)) == {0: 11, 1: 21, 2: 32}
+
+
+def test_batches_join_one_row_per_follower(spark, tmp_path, monkeypatch):
+    joined = []
+    monkeypatch.setattr(jobs, "written", lambda df, name, write=jobs.written: joined.append(write(df, name)) or joined[-1])
+    for i, edges in enumerate(([(1, 9), (2, 9)], [(1, 9), (1, 8), (1, 7)])):
+        spark.createDataFrame([(*e, "20260131") for e in edges], jobs.FOLLOW_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
+    entries = spark.createDataFrame([(1, "a", 3), (1, "a", 3), (1, "b", 5), (2, "a", 1)], "uid bigint, tag string, score bigint")
+    got = jobs.streaming_audience_tag_scores(spark, f"{tmp_path}/in", spark.createDataFrame([(8,), (9,)], "uid bigint"), entries,
+                                             f"{tmp_path}/state", f"{tmp_path}/ckpt", files_per_batch=1)
+    assert {tuple(r) for r in got.collect()} == {(9, "a", 7), (9, "b", 5), (8, "a", 6), (8, "b", 5)}
+    assert joined[0].count() == 2
