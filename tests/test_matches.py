@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from fanlens.operators import profile_product
 from fanlens.operators.audience import bounded_matches, positive_similarities, top_k_per_group
 from fanlens.operators.profile_product import profile_cosines
 
@@ -43,3 +44,13 @@ def test_every_pair_has_its_cosine_or_zero(spark, block):
         dot = sum(n * held.get(b, {}).get(t, 0) for t, n in held[a].items())
         assert similarity == pytest.approx(dot / (length[a] * length[b]) if dot else 0, rel=1e-12)
     assert profile_cosines(*parts, lists[0].limit(0), lists[1]).collect() == []
+
+
+def test_copies_of_profiles_are_made_in_more_tasks_as_both_lists_grow(spark, monkeypatch):
+    monkeypatch.setattr(profile_product, "COPIES_PER_TASK", 1)
+    ids = spark.range(40).selectExpr("id AS uid")
+    profiles = ids.selectExpr("uid AS account", "'a' AS tag", "uid + 50 AS fans")
+    pairs = profile_cosines(profiles, profiles, ids, ids, block_accounts=10)
+    # 4 x 4 blocks of 10 accounts: 160 copies on each side.
+    assert pairs._jdf.queryExecution().executedPlan().toString().count(", 160), REPARTITION_BY_NUM") == 2
+    assert pairs.count() == 1600
